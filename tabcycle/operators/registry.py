@@ -237,6 +237,9 @@ def challenge(
     v = versions.join(upd, "model_name", "left")
     is_cand = F.col("version") == F.col("candidate_version")
     is_champ = F.col("version") == F.col("champion_version")
+    kept = F.map_filter(
+        F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>")), lambda k, _v: ~k.isin("status", "reason")
+    )
     status_c = F.when(F.col("candidate_stage") == "Production", "promoted").otherwise("rejected")
     status_p = F.when(F.col("champion_stage") == "Archived", "replaced").otherwise("champion")
     new_versions = v.select(
@@ -248,8 +251,8 @@ def challenge(
         .otherwise(F.col("stage"))
         .alias("stage"),
         "description",
-        F.when(is_cand, F.map_concat("tags", F.create_map(F.lit("status"), status_c, F.lit("reason"), F.col("outcome"))))
-        .when(is_champ, F.map_concat("tags", F.create_map(F.lit("status"), status_p, F.lit("reason"), F.col("outcome"))))
+        F.when(is_cand, F.map_concat(kept, F.create_map(F.lit("status"), status_c, F.lit("reason"), F.col("outcome"))))
+        .when(is_champ, F.map_concat(kept, F.create_map(F.lit("status"), status_p, F.lit("reason"), F.col("outcome"))))
         .otherwise(F.col("tags"))
         .alias("tags"),
         "created_at",
