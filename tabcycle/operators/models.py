@@ -55,6 +55,8 @@ def forest_classifier(
         maxDepth=min(depth or MLLIB_MAX_DEPTH, MLLIB_MAX_DEPTH),
         featureSubsetStrategy=subset,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     if weight_col:
         rf.setWeightCol(weight_col)
