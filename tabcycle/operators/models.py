@@ -158,13 +158,18 @@ def svm_rbf_features(d: int, gamma: float, n_components: int = 256, seed: int =
     return w.tolist(), b.tolist()
 
 
-def rff_columns(cols: Sequence[str], w, b, prefix="rff") -> list[Column]:
+def rff_array(cols: Sequence[str], w, b) -> Column:
+    """The random Fourier feature map as one array expression: a loop over
+    the rows of the literal projection, so generated code stays small."""
     scale = math.sqrt(2.0 / len(b))
-    out = []
-    for j, (row, bj) in enumerate(zip(w, b)):
-        proj = sum(F.col(c) * F.lit(float(wi)) for c, wi in zip(cols, row)) + F.lit(float(bj))
-        out.append((F.lit(scale) * F.cos(proj)).alias(f"{prefix}{j}"))
-    return out
+    x = F.array(*[F.col(c).cast("double") for c in cols])
+    rows = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in w])
+    shifts = F.array(*[F.lit(float(v)) for v in b])
+    return F.transform(
+        rows,
+        lambda row, j: F.lit(scale)
+        * F.cos(F.aggregate(F.zip_with(row, x, lambda a, c: a * c), F.lit(0.0), lambda s, v: s + v) + F.element_at(shifts, j + 1)),
+    )
 
 
 def poly_columns(cols: Sequence[str], degree: int = 3, prefix="poly") -> list[Column]:
