@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,6 +55,19 @@ def slices(frame: pd.DataFrame, column: str, most: int) -> Iterator[pd.DataFrame
         yield frame.iloc[begin:]
 
 
+def batch_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Like ``slices`` for an Arrow batch, by the bytes of ``column``."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    begin, held = 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if held and held + size > most:
+            yield batch.slice(begin, i - begin)
+            begin, held = i, 0
+        held += size
+    if begin < batch.num_rows:
+        yield batch.slice(begin)
+
+
 def fresh_names(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns of ``df`` that an operator is about to add under ``names``."""
     taken = {n.lower() for n in names}

@@ -140,11 +140,15 @@ def choose_copies(docs: DataFrame, size: Column, seed: int = 7, **targets) -> Da
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("share").cast("long").alias("extra")
     )
     of_source = sources.select(F.col("source").alias("_own"), "source_size", "target", "whole")
-    return (
-        sized.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")), "left")
-        .join(of_source, F.col("source").eqNullSafe(F.col("_own")))
-        .select(*[f"`{c}`" for c in sized.columns], "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    decided = (
+        units.join(taken, same, "left").join(of_source, F.col("source").eqNullSafe(F.col("_own")))
+        .select(
+            F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target",
+            (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies"),
+        )
     )
+    return sized.join(decided, same).select(*[f"`{c}`" for c in sized.columns], "source_size", "target", "copies")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

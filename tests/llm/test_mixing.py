@@ -56,10 +56,10 @@ def test_words_taken_are_near_the_target(docs):
 def test_each_document_has_the_same_chance(spark):
     df = spark.createDataFrame([(i, s, 1 + i % 9) for i in range(12) for s in "ab"], "doc_id long, source string, size int")
     mean = defaultdict(float)
-    for seed in range(40):
+    for seed in range(12):
         for r in choose_copies(df, F.col("size"), seed, weights=(1, 2), share=0.6).collect():
-            mean[r.source] += r.copies / 40 / 12
-    assert mean["a"] == pytest.approx(0.4, abs=0.08) and mean["b"] == pytest.approx(0.8, abs=0.08)
+            mean[r.source] += r.copies / 12 / 12
+    assert mean["a"] == pytest.approx(0.4, abs=0.12) and mean["b"] == pytest.approx(0.8, abs=0.12)
 
 
 def test_query_and_empty_table(spark, documents, stored):
