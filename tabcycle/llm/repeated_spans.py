@@ -35,7 +35,8 @@ _HASHED_CHARS, _BATCH_CHARS = 1_000_000, 12_000_000
 BUCKET_CHARS = 12_000_000
 
 _PLACES = "bucket int, settled boolean, hashes binary, documents binary, starts binary"
-_REPEATS = "doc_order long, text_key long, starts binary"
+_REPEATS = "part int, documents binary, starts binary"
+_SPANS = "doc_order long, text_key int, spans binary"
 _ORDER_OF_NULL = -(2**63)
 
 
@@ -86,25 +87,30 @@ def _windows(frame: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Differences of consecutive 32-bit values byte by byte, which shuffle files compress well."""
-    return np.diff(values.astype(np.int32), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Differences of consecutive integers byte by byte, which shuffle files compress well."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _values(planes: bytes) -> np.ndarray:
-    grid = np.frombuffer(planes, np.uint8).reshape(4, -1).T
-    return np.cumsum(np.ascontiguousarray(grid).view(np.int32).ravel(), dtype=np.int32)
+def _values(planes: bytes, kind: type = np.int32) -> np.ndarray:
+    grid = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(grid).view(kind).ravel(), dtype=kind)
 
 
-_DOCUMENT = np.dtype([("order", np.int64), ("text", np.int64), ("windows", np.int64)])
+def _packed(order: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> bytes:
+    """Documents by their keys, each with its number of windows."""
+    return _planes(order.astype(np.int64)) + _planes(text.astype(np.int32)) + _planes(sizes.astype(np.int32))
 
 
-def _documents(keys: np.ndarray, row: np.ndarray) -> bytes:
-    """Keys of the documents that ``row`` names run by run, with the length of each run."""
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = len(data) // 16
+    return _values(data[: 8 * n], np.int64), _values(data[8 * n : 12 * n]), _values(data[12 * n :])
+
+
+def _runs(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal numbers starts, and its length."""
     heads = np.flatnonzero(np.diff(row, prepend=-1))
-    out = np.zeros(len(heads), _DOCUMENT)
-    out["order"], out["text"] = keys[row[heads]].T
-    out["windows"] = np.diff(heads, append=len(row))
-    return out.tobytes()
+    return heads, np.diff(heads, append=len(row))
 
 
 def _earliest(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -145,56 +151,81 @@ def _places(width: int, buckets: int):
                 for b in np.flatnonzero(np.diff(cuts)):
                     own = order[cuts[b] : cuts[b + 1]]
                     settled = bool(b >= buckets)
-                    out.append((int(b % buckets), settled, b"" if settled else first[own].tobytes(), _documents(keys, row[own]), _planes(start[own])))
+                    heads, sizes = _runs(row[own])
+                    order_, text = keys[row[own][heads]].T
+                    out.append((int(b % buckets), settled, b"" if settled else first[own].tobytes(), _packed(order_, text, sizes), _planes(start[own].astype(np.int32))))
                 yield pd.DataFrame(out, columns=["bucket", "settled", "hashes", "documents", "starts"])
 
     return run
 
 
-def _later_places(frame: pd.DataFrame) -> pd.DataFrame:
-    """Of one bucket: the starts of all windows that also stand earlier, by document."""
-    documents = [np.frombuffer(d, _DOCUMENT) for d in frame["documents"]]
-    starts = [_values(s) for s in frame["starts"]]
-    repeats = [(d, s) for d, s, settled in zip(documents, starts, frame["settled"]) if settled]
-    open_ = [i for i, settled in enumerate(frame["settled"]) if not settled]
-    if open_:
-        docs = np.concatenate([documents[i] for i in open_])
-        start = np.concatenate([starts[i] for i in open_])
-        hashes = np.concatenate([np.frombuffer(frame["hashes"].iloc[i], np.uint64) for i in open_])
-        row = np.repeat(np.arange(len(docs)), docs["windows"])
-        rank = _ranks(np.stack([docs["order"], docs["text"]], 1))
-        later = ~_earliest(hashes, (rank[row] << 32) | start)
-        docs = docs.copy()
-        docs["windows"] = np.bincount(row[later], minlength=len(docs))
-        repeats.append((docs[docs["windows"] > 0], start[later]))
-    out = []
-    for docs, start in repeats:
-        ends = np.cumsum(docs["windows"])
-        out += [(int(d["order"]), int(d["text"]), _planes(start[e - d["windows"] : e])) for d, e in zip(docs, ends)]
-    return pd.DataFrame(out, columns=["doc_order", "text_key", "starts"])
-
-
-def _cut(width: int):
-    """Task body: merge the repeated windows of each text and cut them out."""
+def _later_places(parts: int):
+    """Group body: of one bucket, the starts of all windows that also stand earlier.
+
+    They leave packed by parts of the documents, as they came.
+    """
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        documents = [_unpacked(d) for d in frame["documents"]]
+        order, text, sizes = (np.concatenate(x) for x in zip(*documents))
+        row = np.repeat(np.arange(len(order)), sizes)
+        start = np.concatenate([_values(s) for s in frame["starts"]])
+        later = np.repeat(frame["settled"].to_numpy(bool), [d[2].sum() for d in documents])
+        hashes = np.concatenate([np.frombuffer(h, np.uint64) for h in frame["hashes"]])
+        open_ = np.flatnonzero(~later)
+        later[open_] = ~_earliest(hashes, (_ranks(np.stack([order, text], 1))[row[open_]] << 32) | start[open_])
+        row, start = row[later], start[later]
+        part = text[row] % parts
+        dealt = np.argsort(part, kind="stable")
+        row, start, part = row[dealt], start[dealt], part[dealt]
+        out = []
+        for a, n in zip(*_runs(part)):
+            heads, counts = _runs(row[a : a + n])
+            own = row[a : a + n][heads]
+            out.append((int(part[a]), _packed(order[own], text[own], counts), _planes(start[a : a + n])))
+        return pd.DataFrame(out, columns=["part", "documents", "starts"])
+
+    return run
+
+
+def _merged(width: int):
+    """Group body: maximal spans of repeated words in each document of a part."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        order, text, sizes = (np.concatenate(x) for x in zip(*map(_unpacked, frame["documents"])))
+        start = np.concatenate([_values(s) for s in frame["starts"]])
+        rank = np.repeat(_ranks(np.stack([order, text], 1)), sizes)
+        first = np.zeros(len(order), np.int64)  # a row of each rank
+        first[_ranks(np.stack([order, text], 1))] = np.arange(len(order))
+        place = np.sort((rank << 32) | start)
+        begins = np.flatnonzero(np.diff(place, prepend=-(2**40)) > width)
+        rank, start = place >> 32, place & 0xFFFFFFFF
+        spans = np.stack([start[begins], start[np.append(begins[1:], len(place)) - 1] + width], 1).astype("<i4")
+        return pd.DataFrame(
+            [(int(order[first[rank[begins[a]]]]), int(text[first[rank[begins[a]]]]), spans[a : a + n].tobytes()) for a, n in zip(*_runs(rank[begins]))],
+            columns=["doc_order", "text_key", "spans"],
+        )
+
+    return run
+
+
+def _cut():
+    """Task body: cut the spans out of each text."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for text, lists in zip(frame["text"], frame["starts"]):
+            for text, spans in zip(frame["text"], frame["spans"]):
                 own = words(text)
-                if lists is None or not len(lists):
-                    out.append((len(own), 0, [], b" ".join(own).decode()))
-                    continue
-                edge = np.zeros(len(own) + 1, np.int64)
-                start = np.unique(np.concatenate([_values(s) for s in lists]))
-                edge[start] += 1
-                edge[start + width] -= 1
-                gone = np.cumsum(edge)[:-1] > 0
-                turns = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
-                kept = [own[i] for i in np.flatnonzero(~gone)]
-                out.append((len(own), int(gone.sum()), [{"start": int(a), "end": int(b)} for a, b in turns.reshape(-1, 2)], b" ".join(kept).decode()))
+                spans = np.frombuffer(spans or b"", "<i4").reshape(-1, 2).tolist()
+                kept, at = [], 0
+                for a, b in spans:
+                    kept += own[at:a]
+                    at = b
+                kept += own[at:]
+                out.append((len(own), len(own) - len(kept), [{"start": a, "end": b} for a, b in spans], b" ".join(kept).decode()))
             result = pd.DataFrame(out, columns=["n_words", "n_removed", "removed_spans", "kept_text"], index=frame.index)
-            yield pd.concat([frame.drop(columns=["starts"]), result], axis=1)
+            yield pd.concat([frame.drop(columns=["spans"]), result], axis=1)
 
     return run
 
@@ -212,20 +243,18 @@ def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     one place, so none of them loses words to another. A null or empty text has
     no words. Words are compared exactly, case and punctuation included.
     """
-    docs = fresh_names(docs, ["n_words", "n_removed", "removed_spans", "kept_text", "doc_order", "text_key", "starts"])
+    docs = fresh_names(docs, ["n_words", "n_removed", "removed_spans", "kept_text", "doc_order", "text_key", "spans"])
     keyed = docs.withColumns({
         "doc_order": F.coalesce(F.col("doc_id").cast("long"), F.lit(_ORDER_OF_NULL)),
-        "text_key": F.xxhash64(F.coalesce("text", F.lit(""))),
+        "text_key": F.hash(F.coalesce("text", F.lit(""))),
     })
     buckets = parts_for(docs, F.length("text"), BUCKET_CHARS)
     places = keyed.select("doc_order", "text_key", "text").mapInPandas(_places(width, buckets), _PLACES)
-    repeats = (
-        places.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_later_places, _REPEATS)
-        .groupBy("doc_order", "text_key").agg(F.collect_list("starts").alias("starts"))
-    )
-    joined = keyed.join(repeats, ["doc_order", "text_key"], "left").select(*[f"`{c}`" for c in docs.columns], "starts")
+    repeats = places.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(_later_places(buckets), _REPEATS)
+    spans = repeats.groupBy("part").applyInPandas(_merged(width), _SPANS)
+    joined = keyed.join(spans, ["doc_order", "text_key"], "left").select(*[f"`{c}`" for c in docs.columns], "spans")
     added = "n_words long, n_removed long, removed_spans array<struct<start:int,end:int>>, kept_text string"
-    return joined.mapInPandas(_cut(width), schema_with(docs, added))
+    return joined.mapInPandas(_cut(), schema_with(docs, added))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
