@@ -13,15 +13,18 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
-from tabcycle.llm.common import fresh_names, schema_with, slices
+from tabcycle.llm.common import batch_slices, fresh_names, schema_with
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, words, numbers and signs with a leading space, and white space.
@@ -29,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NONE = np.int32(2**31 - 1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes up to which a piece stands in a matrix; elements of a matrix; pieces in the cache; characters at once.
-_WIDEST, _CELLS, _CACHED, _CHARS = 1024, 1 << 21, 400_000, 4_000_000
+#: Bytes up to which a piece stands in a matrix; elements of a matrix; pieces in the cache; bytes of text and ids at once.
+_WIDEST, _CELLS, _CACHED, _BYTES, _IDS = 1024, 1 << 20, 300_000, 1_000_000, 300_000
 
 
 def parse_ranks(data: bytes) -> list[bytes]:
@@ -79,11 +82,19 @@ class _Pairs:
         return out
 
 
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Codec:
     """Encodes and decodes with one table of ranks."""
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
-        self.tokens, self.pairs = tokens, _Pairs(tokens)
+        self.tokens = tokens
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.full(256, -1, np.int32)
         for i, t in enumerate(tokens):
@@ -94,8 +105,13 @@ class Codec:
         self.begins = np.cumsum(self.sizes) - self.sizes
         self._forget()
 
+    @cached_property
+    def pairs(self) -> _Pairs:
+        return _Pairs(self.tokens)
+
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        """Start with an empty cache: its pieces, and their ids end to end."""
+        self.known = _Numbers()
         self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def _matrix(self, pieces: list[bytes]) -> list[np.ndarray]:
@@ -168,36 +184,31 @@ class Codec:
                 found[i] = ids
             begin += len(part)
         counts = np.array([len(x) for x in found], np.int64)
-        for p in pieces:
-            self.known[p] = len(self.known)
         self.ids = np.concatenate([self.ids, *found]).astype(np.int32)
         self.counts = np.concatenate([self.counts, counts])
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text; none for a null text."""
-        split = [self.split(t) if isinstance(t, str) else [] for t in texts]
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts end to end, and where each text starts and the last one ends.
+
+        A null text has no ids.
+        """
         if len(self.known) > _CACHED:
             self._forget()
-        known = self.known
-        new = {p for pieces in split for p in pieces if p not in known}
-        if new:
-            self._learn(sorted(new))
-        at = np.fromiter((known[p] for pieces in split for p in pieces), np.int64)
+        split = [self.split(t) if t else [] for t in texts]
+        before = len(self.known)
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
         counts, firsts = self.counts[at], (np.cumsum(self.counts) - self.counts)[at]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        flat = self.ids[np.repeat(firsts - (ends - counts), counts) + np.arange(total)]
-        cuts = np.concatenate([[0], ends])[np.cumsum([0] + [len(p) for p in split])]
-        return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def decode(self, ids: np.ndarray | None) -> bytes:
-        """The bytes that the ids stand for."""
-        if ids is None or not len(ids):
-            return b""
-        ids = np.asarray(ids, np.int64)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        flat = self.ids[np.repeat(firsts - ends[:-1], counts) + np.arange(ends[-1])]
+        return flat, ends[np.cumsum([0] + [len(p) for p in split])]
+
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the ids stand for, and where each id starts and the last one ends."""
         sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        return self.joined[np.repeat(self.begins[ids] - (ends - sizes), sizes) + np.arange(ends[-1])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.joined[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
 _CODECS: dict[tuple[int, str], Codec] = {}
@@ -230,13 +241,14 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     docs = fresh_names(docs, ["token_ids"])
     ranks = _shared_ranks(docs.sparkSession, ranks_path)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, pattern)
-        for frame in frames:
-            for part in slices(frame, "text", _CHARS):
-                yield part.assign(token_ids=codec.encode(part["text"].tolist()))
+        for batch in batches:
+            for part in batch_slices(batch, pc.binary_length(batch.column("text")), _BYTES):
+                ids, cuts = codec.encode(part.column("text").to_pylist())
+                yield part.append_column("token_ids", pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32())))
 
-    return docs.mapInPandas(run, schema_with(docs, "token_ids array<int>"))
+    return docs.mapInArrow(run, schema_with(docs, "token_ids array<int>"))
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -244,12 +256,18 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     encoded = fresh_names(encoded, ["decoded"])
     ranks = _shared_ranks(encoded.sparkSession, ranks_path)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks, SPLIT_PATTERN)
-        for frame in frames:
-            yield frame.assign(decoded=[codec.decode(ids) for ids in frame["token_ids"]])
-
-    return encoded.mapInPandas(run, schema_with(encoded, "decoded binary"))
+        for batch in batches:
+            for part in batch_slices(batch, pc.list_value_length(batch.column("token_ids")), _IDS):
+                lists = part.column("token_ids")
+                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+                data, ends = codec.decode(lists.flatten().to_numpy(zero_copy_only=False))
+                cuts = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+                decoded = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+                yield part.append_column("decoded", decoded)
+
+    return encoded.mapInArrow(run, schema_with(encoded, "decoded binary"))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:

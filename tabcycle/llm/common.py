@@ -55,11 +55,10 @@ def slices(frame: pd.DataFrame, column: str, most: int) -> Iterator[pd.DataFrame
         yield frame.iloc[begin:]
 
 
-def batch_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Like ``slices`` for an Arrow batch, by the bytes of ``column``."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def batch_slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Like ``slices`` for an Arrow batch, by a size given for each row."""
     begin, held = 0, 0
-    for i, size in enumerate(sizes.tolist()):
+    for i, size in enumerate(pc.fill_null(sizes, 0).to_pylist()):
         if held and held + size > most:
             yield batch.slice(begin, i - begin)
             begin, held = i, 0

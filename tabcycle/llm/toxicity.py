@@ -32,7 +32,7 @@ from tabcycle.context import load
 from tabcycle.llm.common import fresh_names, schema_with, words
 
 #: Labelled documents of each class in the index, and terms in its vocabulary.
-EXAMPLES, TERMS = 4000, 20_000
+EXAMPLES, TERMS = 4000, 1000
 NEIGHBOURS = 24
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3

@@ -30,9 +30,10 @@ def test_same_ids_as_the_library(tokens, library):
     letters = "abcdefghij éüß.,'0123\n"
     texts = TEXTS + ["".join(rnd.choices(letters, k=rnd.randint(1, 300))) for _ in range(400)]
     codec = Codec(tokens)
-    for text, ids in zip(texts, codec.encode(texts)):
-        assert ids.tolist() == library.encode_ordinary(text or "")
-        assert codec.decode(ids) == (text or "").encode()
+    ids, cuts = codec.encode(texts)
+    for text, a, b in zip(texts, cuts, cuts[1:]):
+        assert ids[a:b].tolist() == library.encode_ordinary(text or "")
+        assert codec.decode(ids[a:b])[0].tobytes() == (text or "").encode()
 
 
 def test_merge_order_with_odd_ranks():
