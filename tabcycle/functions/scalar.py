@@ -33,8 +33,9 @@ def is_sentinel(c: Column | str, tokens: Iterable[str] = SENTINELS) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Trimmed text as a double; NULL when it does not parse (``1e3`` parses)."""
-    return F.trim(_col(c)).try_cast("double")
+    """Trimmed text as a double; NULL when it does not parse (``1e3`` parses, ``5d`` does not)."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def trunc_int(d: Column | str) -> Column:

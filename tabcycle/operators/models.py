@@ -96,21 +96,16 @@ def decode(scored: DataFrame, classes: Sequence, prob_col: str = "probability")
     )
 
 
-def splittable_levels(train: DataFrame, categorical: Sequence[str], min_leaf: int) -> dict:
-    """Levels of each column held by at least ``min_leaf`` training rows.
+def training_levels(train: DataFrame, categorical: Sequence[str]) -> dict:
+    """Every level that the training rows hold in each column, rare ones included.
 
-    An indicator of a rarer level can never split a node (one child would
-    fall under the minimum leaf size), so giving it a slot only costs time:
-    such levels are treated like unseen ones and contribute nothing. Only
-    the level lists (bounded by rows / min_leaf) reach the driver.
+    Bootstrap samples repeat rows, so a tree can split on a level that few
+    rows hold. MLlib keeps one name per level in the model, on the driver too.
     """
     long = train.select(*[F.col(c).cast("string").alias(c) for c in categorical]).unpivot([], list(categorical), "column", "value")
     rows = (
         long.where(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .count()
-        .where(F.col("count") >= min_leaf)
-        .select("column", "value")
+        .distinct()
         .collect()
     )
     out = {c: [] for c in categorical}

@@ -167,6 +167,9 @@ def promote_best(versions: DataFrame, runs: DataFrame, metric: str) -> DataFrame
         .when(F.col("stage") == "Production", F.lit("Archived"))
         .otherwise(F.col("stage"))
     )
+    earlier = F.map_filter(
+        F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>")), lambda k, _v: k != f"deciding_{metric}"
+    )
     return v.select(
         "model_name",
         "version",
@@ -174,7 +177,7 @@ def promote_best(versions: DataFrame, runs: DataFrame, metric: str) -> DataFrame
         stage.alias("stage"),
         F.when(is_win, F.col("_win_value")).alias("deciding_value"),
         "description",
-        F.when(is_win, F.map_concat("tags", F.create_map(F.lit(f"deciding_{metric}"), F.col("_win_value").cast("string"))))
+        F.when(is_win, F.map_concat(earlier, F.create_map(F.lit(f"deciding_{metric}"), F.col("_win_value").cast("string"))))
         .otherwise(F.col("tags"))
         .alias("tags"),
         "created_at",

@@ -39,7 +39,8 @@ def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> D
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # the schema is given, since a table without files has none to infer
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
@@ -104,6 +105,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     (
         df.write.mode("overwrite")
         .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timeZone", "UTC")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("dateFormat", "yyyy-MM-dd")
