@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load, workspace
-from tabcycle.llm.common import parts_for, utf8
+from tabcycle.llm.common import utf8
 
 DICTIONARY_FRAME, PADDING_FRAME = 0x184D2A5D, 0x184D2A50
 #: Bytes of a dictionary, and of the records of an archive that it is trained on.
 DICTIONARY_BYTES, TRAINED_BYTES = 32_768, 2_000_000
-#: Payload bytes in an archive, on average; compressed bytes in a row that the writer gets.
-ARCHIVE_BYTES, _ROW_BYTES = 24_000_000, 1_000_000
+#: Compressed bytes in a row that the writer gets.
+_ROW_BYTES = 1_000_000
 #: Payloads of fewer bytes are always stored in full.
 REVISIT_BYTES = 0
 DATE = "2026-01-01T00:00:00Z"
@@ -116,7 +116,8 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
     Of equal payloads of at least ``revisit_bytes``, the one with the smallest
     id is the response. Rows that repeat this id with this payload are
     responses too. Null ids come last; if no id is known, each is a response. A
-    null html is an empty payload. Other columns are not stored.
+    null html is an empty payload. Other columns are not stored. Each partition
+    that finds the repeats is one archive, so Spark's partition sizes bound it.
     """
     html = F.coalesce("html", F.lit("")).alias("html")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html).withColumns({"sha1": F.sha1(F.col("html").cast("binary")), "size": F.octet_length("html")})
@@ -124,9 +125,7 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYT
     other = F.coalesce(F.col("page_id") != F.col("first"), F.col("first").isNotNull())
     tagged = pages.join(shared.select("sha1", "first"), "sha1", "left").withColumn("refers_to", F.when(other, F.col("first")))
     tagged = tagged.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html")))
-    parts = parts_for(pages, F.col("size"), ARCHIVE_BYTES)
-    dealt = tagged.repartition(parts, F.xxhash64("page_id", "url"))
-    dealt.mapInPandas(_archive, "data binary").select(F.col("data").cast("string")).write.text(path)
+    tagged.mapInPandas(_archive, "data binary").select(F.col("data").cast("string")).write.text(path)
 
 
 def _read(content: bytes) -> Iterator[tuple]:
