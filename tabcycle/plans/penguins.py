@@ -12,6 +12,7 @@ from tabcycle.context import load, workspace
 from tabcycle.operators import profile
 from tabcycle.operators.features import dummy_levels, standardize_apply, standardize_fit
 from tabcycle.operators.neighbours import knn_classify
+from tabcycle.operators.networks import score_networks
 from tabcycle.sources.tables import refresh_table
 
 MEASUREMENTS = ["bill_length_mm", "bill_depth_mm", "flipper_length_mm", "body_mass_g"]
@@ -213,6 +214,11 @@ def penguins_ordinal_features(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(F.col("id").cast("long"), ordinal_features(raw).alias("features"))
 
 
+def penguins_score_external(spark: SparkSession, root: str) -> DataFrame:
+    """Species of each raw penguin by every given network that fits its packed array."""
+    return score_networks(penguins_ordinal_features(spark, root), load(spark, root, "species_networks"))
+
+
 def penguins_audit(spark: SparkSession, root: str, required: Sequence[str] | None = None, fail: bool = True) -> DataFrame:
     """Pass/fail checks: raw and clean rows present and each required model
     registered; fails the run when any check fails. Without ``required``
