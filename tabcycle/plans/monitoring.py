@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabcycle.context import load, workspace
+from tabcycle.operators.ranking import rank_within
 
 # Standard latency bucket bounds of the scoring service, in seconds, as text.
 LATENCY_BOUNDS = ["0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75", "1", "2.5", "5", "7.5", "10"]
@@ -45,18 +46,31 @@ def latency_histogram(log: DataFrame, bounds=LATENCY_BOUNDS) -> DataFrame:
     ).select("model_name", "model_version", "le", F.col("bucket_count").cast("long"), "sum_s", F.col("count").cast("long"))
 
 
+def exact_p95(requests: DataFrame) -> DataFrame:
+    """Nearest-rank 95th percentile of the latency per scenario.
+
+    Latencies are ranked across range partitions, so one busy scenario never
+    has to fit a single task.
+    """
+    known = requests.where(F.col("latency_ms").isNotNull()).select("scenario", "latency_ms")
+    ranked = rank_within(known, ["scenario"], ["latency_ms"], "rank")
+    sizes = ranked.groupBy(F.col("scenario").alias("_scenario")).agg(F.max("rank").alias("n"))
+    return (
+        ranked.join(sizes, F.col("scenario").eqNullSafe(F.col("_scenario")))
+        .where(F.col("rank") * 100 >= F.col("n") * 95)
+        .groupBy("_scenario")
+        .agg(F.min("latency_ms").cast("double").alias("p95_ms"))
+    )
+
+
 def load_summary(requests: DataFrame, exact: bool = True) -> DataFrame:
     """Per scenario: requests, failures, error %, requests/s, mean and p95 latency.
 
-    The exact p95 is the nearest-rank value, ``percentile_disc``; the
-    approximate one is ``percentile_approx`` with accuracy 10,000, whose rank
-    error is at most n / 10,000.
+    The exact p95 is the nearest-rank value; the approximate one is
+    ``percentile_approx`` with accuracy 10,000, whose rank error is at most
+    n / 10,000.
     """
-    p95 = (
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms)")
-        if exact
-        else F.percentile_approx("latency_ms", 0.95, 10000)
-    )
+    p95 = [] if exact else [F.percentile_approx("latency_ms", 0.95, 10000).cast("double").alias("p95_ms")]
     span = F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))
     agg = requests.groupBy("scenario").agg(
         F.first("users").alias("users"),
@@ -67,8 +81,10 @@ def load_summary(requests: DataFrame, exact: bool = True) -> DataFrame:
         F.count_if("failed").alias("failures"),
         (span / 1e6).alias("_span"),
         F.avg("latency_ms").alias("mean_ms"),
-        p95.cast("double").alias("p95_ms"),
+        *p95,
     )
+    if exact:
+        agg = agg.join(exact_p95(requests), F.col("scenario").eqNullSafe(F.col("_scenario")), "left")
     return agg.select(
         "scenario", "users", "replicas", "cpu", "memory_mb",
         F.col("requests").cast("long"),
@@ -125,7 +141,7 @@ def monitor_load_summary_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def monitor_load_grading(spark: SparkSession, root: str) -> DataFrame:
     """Grade each scenario's error rate and compare configurations."""
-    return grade_load(load_summary(load(spark, root, "load_requests")))
+    return grade_load(load_summary(load(spark, root, "load_requests"), exact=False))
 
 
 def monitor_prediction_retention(
