@@ -4,8 +4,9 @@ Texts are TF-IDF vectors over the terms that toxic examples use clearly more
 often than clean ones. Terms are words and their first letters, so that
 inflected forms meet. The examples form an inverted index in blocks; each term
 keeps the highest weight that any example of a block gives it. The sum of these
-bounds the cosines in the block, so a query opens blocks from the highest bound
-down and stops once no other can hold a nearer example. The result is exact.
+bounds the cosines in the block, so a query opens only the blocks that can still
+hold a nearer example. The result is exact. Texts are searched many at a time:
+each block is one small matrix product over the texts that open it.
 
 The nearest examples vote with their cosine. Each counts for as many labelled
 rows as it stands for, and the base rate has one vote too, which makes the
@@ -22,6 +23,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,8 @@ THRESHOLD = 0.3
 _EVIDENCE = 18.0
 _PREFIXES = (4, 5)
 _BLOCK, _CACHED = 64, 400_000
+#: Texts searched at once, and by how much a bound may lie under a cosine through rounding.
+_TOGETHER, _SLACK = 256, 1e-8
 _PUNCTUATION = string.punctuation.encode()
 
 
@@ -75,60 +79,71 @@ class NearestExamples:
         vectors = [self._vector(c) for c in counts]
         order = sorted(range(len(vectors)), key=lambda i: vectors[i][0].tolist())  # like examples share blocks
         self.ids, self.toxic, self.weights = ids[order], toxic[order], weights[order]
-        sizes = [len(vectors[i][0]) for i in order]
-        row = np.repeat(np.arange(len(order)), sizes)
-        term = np.concatenate([vectors[i][0] for i in order]) if order else np.empty(0, np.int64)
-        value = np.concatenate([vectors[i][1] for i in order]) if order else np.empty(0)
-        by_term = np.lexsort((row, term))
-        self.row, self.value, term = row[by_term], value[by_term], term[by_term]
-        heads = np.flatnonzero(np.diff(term * (len(order) + 1) + self.row // _BLOCK, prepend=-1))
-        self.block, self.most = self.row[heads] // _BLOCK, np.maximum.reduceat(self.value, heads) if len(heads) else np.empty(0)
-        self.begin = np.append(heads, len(term))
-        self.lists = np.searchsorted(term[heads], np.arange(len(terms) + 1))
+        self.vectors = [vectors[i] for i in order]
 
     def _vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         term = np.array(sorted(counts), np.int64)
         value = np.array([1 + math.log(counts[t]) for t in term.tolist()]) * self.idf[term]
         return term, value / (np.sqrt((value * value).sum()) or 1.0)
 
-    def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` examples with the highest positive cosine; ties by row."""
-        term, value = self._vector(counts)
-        spans = [(self.lists[t], self.lists[t + 1], v) for t, v in zip(term.tolist(), value.tolist()) if self.lists[t] < self.lists[t + 1]]
-        if not spans:
-            return np.empty(0, np.int64), np.empty(0)
-        at = np.concatenate([np.arange(a, b) for a, b, _ in spans])
-        query = np.repeat([v for *_, v in spans], [b - a for a, b, _ in spans])
-        bounds = np.bincount(self.block[at], self.most[at] * query)
-        grouped = np.argsort(self.block[at], kind="stable")
-        at, query = at[grouped], query[grouped]
-        firsts = np.searchsorted(self.block[at], np.arange(len(bounds) + 1))
-        rows, cosines = np.empty(0, np.int64), np.empty(0)
-        todo = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        step = max(1, k // 8)
-        for i in range(0, len(todo), step):
-            if len(cosines) >= k and bounds[todo[i]] < cosines[-1] - 1e-9:
-                break
-            found_rows, found = [rows], [cosines]
-            for b in todo[i : i + step].tolist():
-                scores = np.zeros(_BLOCK)
-                for j in range(firsts[b], firsts[b + 1]):
-                    part = slice(self.begin[at[j]], self.begin[at[j] + 1])
-                    scores[self.row[part] - b * _BLOCK] += self.value[part] * query[j]
-                hit = np.flatnonzero(scores)
-                found_rows.append(hit + b * _BLOCK)
-                found.append(scores[hit])
-            rows, cosines = np.concatenate(found_rows), np.concatenate(found)
-            best = np.lexsort((rows, -cosines))[:k]
-            rows, cosines = rows[best], cosines[best]
-        return rows, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that a text is toxic, and the ids of the nearest examples."""
-        counts = self.vocabulary.counts(text)
-        rows, cosines = self.nearest(counts, NEIGHBOURS) if counts else (np.empty(0, np.int64), np.empty(0))
+    @cached_property
+    def blocks(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per block its terms, and for each of them the weight in every example; built where it is searched."""
+        out = []
+        for i in range(0, len(self.vectors), _BLOCK):
+            part = self.vectors[i : i + _BLOCK]
+            own = np.unique(np.concatenate([term for term, _ in part]))
+            lists = np.zeros((len(own), len(part)))
+            for j, (term, value) in enumerate(part):
+                lists[np.searchsorted(own, term), j] = value
+            out.append((own, lists))
+        return out
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        """Highest weight of each term in each block."""
+        most = np.zeros((len(self.idf), len(self.blocks)))
+        for b, (own, lists) in enumerate(self.blocks):
+            most[own, b] = lists.max(axis=1)
+        return most
+
+    def nearest(self, queries: list[dict[int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the ``k`` nearest examples of each query, the nearest first; ties by row.
+
+        Where fewer examples have a term in common with it, the rest has cosine 0.
+        """
+        k = min(k, len(self.ids))
+        asked = np.zeros((len(queries), len(self.idf)))
+        for i, counts in enumerate(queries):
+            term, value = self._vector(counts)
+            asked[i, term] = value
+        bounds = asked @ self.most
+        rows, cosines, least = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k)), np.zeros(len(queries))
+        for b in np.argsort(-bounds.sum(axis=0), kind="stable").tolist():
+            open_ = np.flatnonzero((bounds[:, b] > 0) & (bounds[:, b] >= least - _SLACK))
+            if not len(open_):
+                continue
+            own, lists = self.blocks[b]
+            here = np.broadcast_to(b * _BLOCK + np.arange(lists.shape[1]), (len(open_), lists.shape[1]))
+            all_rows = np.concatenate([rows[open_], here], axis=1)
+            found = np.concatenate([cosines[open_], asked[np.ix_(open_, own)] @ lists], axis=1)
+            best = np.argpartition(_rank(all_rows, found), k - 1, axis=1)[:, :k]
+            rows[open_], cosines[open_] = np.take_along_axis(all_rows, best, 1), np.take_along_axis(found, best, 1)
+            least[open_] = cosines[open_].min(axis=1)
+        order = np.argsort(_rank(rows, cosines), axis=1, kind="stable")
+        return np.take_along_axis(rows, order, 1), np.take_along_axis(cosines, order, 1)
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, list[list[int]]]:
+        """Probability that each text is toxic, and the ids of its nearest examples."""
+        rows, cosines = self.nearest([self.vocabulary.counts(t) for t in texts], NEIGHBOURS)
         votes = cosines * self.weights[rows]
-        return float((votes @ self.toxic[rows] + self.base) / (votes.sum() + 1)), self.ids[rows[:3]].tolist()
+        scores = ((votes * self.toxic[rows]).sum(axis=1) + self.base) / (votes.sum(axis=1) + 1)
+        return scores, [self.ids[r[c > 0][:3]].tolist() for r, c in zip(rows, cosines)]
+
+
+def _rank(rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """Sort key: the highest cosine first, equal ones (to nine digits) by row."""
+    return rows * 1e-13 - cosines.round(9)
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -210,10 +225,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     index = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            scores, evidence = zip(*map(index.value.score, frame["text"])) if len(frame) else ((), ())
-            scores = np.array(scores, float)
-            yield frame.assign(score=scores, predicted=(scores >= THRESHOLD).astype(np.int32), evidence=list(evidence))
+        for whole in frames:
+            for i in range(0, len(whole), _TOGETHER):
+                frame = whole.iloc[i : i + _TOGETHER]
+                scores, evidence = index.value.score(frame["text"].tolist())
+                yield frame.assign(score=scores, predicted=(scores >= THRESHOLD).astype(np.int32), evidence=evidence)
 
     return docs.mapInPandas(run, schema_with(docs, "score double, predicted int, evidence array<long>"))
 

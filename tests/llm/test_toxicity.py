@@ -19,10 +19,13 @@ def test_nearest_is_exact():
         for t, k in c.items():
             dense[i, t] = (1 + np.log(k)) * idf[t]
     dense /= np.linalg.norm(dense, axis=1)[:, None]
-    for q in range(0, n, 9):
-        rows, cosines = index.nearest(counts[q], 20)
+    queries = [*range(0, n, 9)]
+    for q, rows, cosines in zip(queries, *index.nearest([counts[q] for q in queries], 20)):
         want = np.sort(dense @ dense[q])[::-1][:20]
-        assert np.allclose(cosines, want[want > 0]) and np.allclose(dense[index.ids[rows]] @ dense[q], cosines)
+        known = cosines > 0
+        assert np.allclose(cosines, want) and np.allclose(dense[index.ids[rows[known]]] @ dense[q], cosines[known])
+        assert len(set(rows[known])) == known.sum()
+    assert not index.nearest([{}], 20)[1].any()
 
 
 def test_held_out_accuracy(spark, documents, stored):
