@@ -13,8 +13,8 @@ rows as it stands for, and the base rate has one vote too, which makes the
 share of toxic votes a probability. The neighbours' ids are kept as evidence.
 
 Labels are read from a bounded number of examples (``EXAMPLES`` of each class),
-so the index has a bounded size and goes to all executors. Document frequencies
-are counted over all documents.
+so the index has a bounded size and goes to all executors. Every term that marks
+these toxic examples is in it. Document frequencies are counted over all documents.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from tabcycle.context import load
 from tabcycle.llm.common import fresh_names, schema_with, words
 
-#: Labelled documents of each class in the index, and terms in its vocabulary.
-EXAMPLES, TERMS = 4000, 1000
+#: Labelled documents of each class in the index.
+EXAMPLES = 4000
 NEIGHBOURS = 24
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
@@ -181,7 +181,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
     both, share = F.col("a") + F.col("b"), n_toxic / max(1.0, n_toxic + n_clean)
     evidence = 2 * (part(F.col("a"), both * max(share, 1e-9)) + part(F.col("b"), both * max(1 - share, 1e-9)))
     marks = counted.where(F.col("a") > both * share).withColumn("evidence", evidence).where(F.col("evidence") > _EVIDENCE)
-    terms = [bytes(r.term) for r in marks.orderBy(F.desc("evidence"), "term").limit(TERMS).collect()] if n_clean and n_toxic else []
+    terms = [bytes(r.term) for r in marks.orderBy(F.desc("evidence"), "term").collect()] if n_clean and n_toxic else []
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, found, rows = _Vocabulary(terms), np.zeros(len(terms) + 1, np.int64), 0

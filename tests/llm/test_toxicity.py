@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tabcycle.llm.toxicity import NearestExamples, held_out, score_toxicity, scored_documents
+from tabcycle.llm.toxicity import NearestExamples, fit, held_out, score_toxicity, scored_documents
 
 
 def test_nearest_is_exact():
@@ -51,6 +51,15 @@ def test_held_out_accuracy(spark, documents, stored):
     assert {r.predicted for r in got if r.doc_id in (5000, 5001)} == {0}
 
 
+def test_every_marking_term_counts(spark, documents):
+    """Insults here are made up: 1,500 words, each in 15 of the toxic texts."""
+    insults = [f"{i:04d}zork" for i in range(1500)]
+    toxic = [(i, " ".join(insults[j] for j in range(1500) if (j + i) % 4 == 0)) for i in range(60)]
+    clean = [(100 + i, f"plain text {i}") for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in toxic + clean], "doc_id long, toxic int")
+    assert set(map(str.encode, insults)) <= set(fit(documents(toxic + clean), labels).vocabulary.number)
+
+
 def test_without_rows_or_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(documents([]), none).count() == 0
