@@ -11,13 +11,14 @@ probability over the whole vocabulary.
 
 Counts cover all training documents, in a table of any size. The most frequent
 words go to all executors; the other tokens meet their counts in a join. The
-neural part is trained in one task on a bounded sample of whole documents
-(``TRAINED_DOCUMENTS``).
+neural part learns from all training documents too. In each epoch, every task
+goes on from the shared parameters with its own documents, and the results are
+averaged; a word's vector counts by how often the task met the word.
 """
 
 from __future__ import annotations
 
-import pickle
+import copy
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
-from tabcycle.llm.common import saved, slices, words
+from tabcycle.llm.common import parts_for, saved, slices, words
 
 #: Words sent to all executors, and their longest length in bytes.
 FREQUENT, LONGEST = 100_000, 40
@@ -35,10 +36,13 @@ FREQUENT, LONGEST = 100_000, 40
 SINGLES, GROUPS, ENDINGS = 128, 64, 64
 #: Words looked back at, numbers in a word's vector, noise classes per token.
 CONTEXT, SIZE, NOISE = 3, 24, 12
-TRAINED_DOCUMENTS, EPOCHS, RATE = 3000, 2, 0.15
+EPOCHS, RATE = 2, 0.15
+#: Characters that a task learns from at least, and words whose numbers are added up together.
+TASK_CHARS, CHUNK = 4_000_000, 512
 #: The token that ends each text; no word is empty.
 END = b""
 _PSEUDO = 0.1
+_SMALL = ("places", "targets", "bias")
 _CHARS, _COUNTED = 1_000_000, 300_000
 
 
@@ -90,69 +94,91 @@ class LogBilinear:
         at = np.flatnonzero(real)
         return line[at], np.stack([line[at - j - 1] for j in range(CONTEXT)], 1) if len(at) else np.empty((0, CONTEXT), int)
 
-    def group(self, tokens: np.ndarray, before: np.ndarray) -> None:
-        """Put frequent words that follow like words into one class, by spherical k-means."""
-        rest = len(self.frequent) - self.singles
-        if rest <= 0 or not len(tokens):
-            return
-        profile = np.zeros((rest, 2 * self.singles), np.float32)
+    def neighbours(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Cells of a table to count in: a row for each word without its own class, a column for each class word before or after it."""
+        cells, width = [], 2 * self.singles
         for j in range(2):
             seen = (tokens >= self.singles) & (tokens < len(self.frequent)) & (before[:, j] < self.singles)
-            np.add.at(profile, (tokens[seen] - self.singles, before[seen, j]), 1)
+            cells.append((tokens[seen] - self.singles) * width + before[seen, j])
             seen = (before[:, j] >= self.singles) & (before[:, j] < len(self.frequent)) & (tokens < self.singles)
-            np.add.at(profile, (before[seen, j] - self.singles, self.singles + tokens[seen]), 1)
-        profile = np.sqrt(profile)
+            cells.append((before[seen, j] - self.singles) * width + self.singles + tokens[seen])
+        return np.concatenate(cells)
+
+    def group(self, tokens: np.ndarray, before: np.ndarray) -> None:
+        """Put frequent words that follow like words into one class."""
+        cells, shape = self.neighbours(tokens, before), (len(self.frequent) - self.singles, 2 * self.singles)
+        if len(cells):
+            self.classes = self.grouped(np.sqrt(np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)).astype(np.float32))
+
+    def grouped(self, profile: np.ndarray) -> np.ndarray:
+        """Classes after spherical k-means over the roots of the neighbour counts."""
+        classes = self.classes.copy()
         size = np.linalg.norm(profile, axis=1)
         known = np.flatnonzero(size > 0)
         if not len(known):
-            return
-        units = profile[known] / size[known, None]
-        centres = units[np.linspace(0, min(len(units), 20 * GROUPS) - 1, GROUPS).astype(int)]
+            return classes
+        profile /= np.maximum(size, 1e-9)[:, None]
+        centres = profile[known[np.linspace(0, min(len(known), 20 * GROUPS) - 1, GROUPS).astype(int)]]
         for _ in range(8):
-            best = (units @ centres.T).argmax(axis=1)
+            best = (profile @ centres.T).argmax(axis=1)
             sums = np.zeros_like(centres)
-            np.add.at(sums, best, units * size[known, None])
+            for i in range(0, len(profile), 4096):
+                own = slice(i, i + 4096)
+                sums += ((best[own, None] == np.arange(GROUPS)) * size[own, None]).T.astype(np.float32) @ profile[own]
             centres = np.where(sums.any(axis=1)[:, None], sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None], centres)
-        self.classes[self.singles : len(self.frequent)] = self.singles
-        self.classes[self.singles + known] = self.singles + best
+        classes[self.singles : len(self.frequent)] = self.singles
+        classes[self.singles + known] = self.singles + best[known]
+        return classes
 
-    def train(self, tokens: np.ndarray, before: np.ndarray) -> None:
-        """Noise-contrastive estimation with Adagrad steps."""
+    def start(self) -> None:
+        """Parameters before the first step, and the sums of squares that Adagrad keeps for them."""
         mass = np.bincount(self.classes, self.counts + _PSEUDO, self.total) + _PSEUDO
-        noise = mass / mass.sum()
+        self.noise = mass / mass.sum()
         self.words = self.random.normal(0, 0.1, (self.inputs, SIZE)).astype(np.float32)
         self.places = np.full((CONTEXT, SIZE), 1 / CONTEXT, np.float32)
         self.targets = self.random.normal(0, 0.1, (self.total, SIZE)).astype(np.float32)
-        self.bias = np.log(noise).astype(np.float32)
-        sums = {k: np.full(getattr(self, k).shape, 1e-2, np.float32) for k in ("words", "places", "targets", "bias")}
+        self.bias = np.log(self.noise).astype(np.float32)
+        self.sums = {k: np.full(getattr(self, k).shape, 1e-2, np.float32) for k in ("words", *_SMALL)}
+
+    def train(self, tokens: np.ndarray, before: np.ndarray) -> None:
+        """Learn from tokens that fit into memory."""
+        self.start()
+        for _ in range(EPOCHS):
+            self.learn(tokens, before)
+
+    def learn(self, tokens: np.ndarray, before: np.ndarray) -> None:
+        """One epoch of noise-contrastive estimation with Adagrad steps."""
 
         def step(name: str, gradient: np.ndarray, rows=slice(None)) -> None:
-            sums[name][rows] += gradient**2
-            getattr(self, name)[rows] += RATE * gradient / np.sqrt(sums[name][rows])
-
-        cumulative, offset = np.cumsum(noise), np.log(NOISE * noise).astype(np.float32)
-        for _ in range(EPOCHS if len(tokens) else 0):
-            order = self.random.permutation(len(tokens))
-            for i in range(0, len(order), 2048):
-                own = order[i : i + 2048]
-                context = self.words[before[own]]
-                guess = (context * self.places).sum(axis=1)
-                false = np.searchsorted(cumulative, self.random.random((len(own), NOISE))).clip(max=self.total - 1)
-                which = np.column_stack([self.classes[tokens[own]], false])
-                targets = self.targets[which]
-                score = np.einsum("nd,nkd->nk", guess, targets) + self.bias[which] - offset[which]
-                error = -1 / (1 + np.exp(-score))
-                error[:, 0] += 1
-                back = np.einsum("nk,nkd->nd", error, targets)
-                hot = np.zeros((len(own), self.total), np.float32)
-                np.add.at(hot, (np.arange(len(own))[:, None], which), error)
-                step("targets", hot.T @ guess / 32)
-                step("bias", hot.sum(axis=0) / 32)
-                step("places", (context * back[:, None, :]).sum(axis=0) / 512)
-                rows, at = np.unique(before[own], return_inverse=True)
-                sorted_ = np.argsort(at.ravel(), kind="stable")
-                heads = np.searchsorted(at.ravel()[sorted_], np.arange(len(rows)))
-                step("words", np.add.reduceat((back[:, None, :] * self.places).reshape(-1, SIZE)[sorted_], heads), rows)
+            self.sums[name][rows] += gradient**2
+            getattr(self, name)[rows] += RATE * gradient / np.sqrt(self.sums[name][rows])
+
+        cumulative, offset = np.cumsum(self.noise), np.log(NOISE * self.noise).astype(np.float32)
+        order = self.random.permutation(len(tokens))
+        for i in range(0, len(order), 2048):
+            own = order[i : i + 2048]
+            context = self.words[before[own]]
+            guess = (context * self.places).sum(axis=1)
+            false = np.searchsorted(cumulative, self.random.random((len(own), NOISE))).clip(max=self.total - 1)
+            which = np.column_stack([self.classes[tokens[own]], false])
+            score = np.take_along_axis(guess @ self.targets.T + (self.bias - offset), which, 1)
+            error = -1 / (1 + np.exp(-score))
+            error[:, 0] += 1
+            hot = np.zeros(len(own) * self.total, np.float32)
+            np.add.at(hot, (which + np.arange(len(own))[:, None] * self.total).ravel(), error.ravel())
+            hot = hot.reshape(len(own), self.total)
+            back = hot @ self.targets
+            step("targets", hot.T @ guess / 32)
+            step("bias", hot.sum(axis=0) / 32)
+            step("places", (context * back[:, None, :]).sum(axis=0) / 512)
+            at = before[own].ravel()
+            sorted_ = np.argsort(at, kind="stable")
+            heads = np.flatnonzero(np.diff(at[sorted_], prepend=-1))
+            step("words", np.add.reduceat((back[:, None, :] * self.places).reshape(-1, SIZE)[sorted_], heads), at[sorted_][heads])
+
+    def small(self) -> list[np.ndarray]:
+        """All parameters but the words' vectors, and their sums of squares."""
+        return [x for k in _SMALL for x in (getattr(self, k), self.sums[k])]
 
     def prepare(self) -> None:
         """Log10 probability of each number within its class. Each ending also holds words never counted."""
@@ -187,9 +213,94 @@ def _ending_of(word: Column) -> Column:
     return F.coalesce(last, F.lit(0)) % ENDINGS
 
 
+def _numbered(model: LogBilinear, frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of some texts at a time, and the words before them."""
+    numbers = model.numbers()
+    for frame in frames:
+        for part in slices(frame, "text", _CHARS):
+            yield model.contexts([np.fromiter(map(numbers.__getitem__, [*words(t, lower=True), END]), np.int64) for t in part["text"]])
+
+
+def _classes(docs: DataFrame, model: LogBilinear) -> np.ndarray:
+    """Classes of all numbers, from the neighbours that words have in all texts."""
+    shared, width = docs.sparkSession.sparkContext.broadcast(model), 2 * model.singles
+    rest = len(model.frequent) - model.singles
+    if rest <= 0:
+        return model.classes
+
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(rest * width, np.int32)
+        for tokens, before in _numbered(shared.value, frames):
+            cells, n = np.unique(shared.value.neighbours(tokens, before), return_counts=True)
+            table[cells] += n.astype(np.int32)
+        cells = np.flatnonzero(table)
+        cuts = np.searchsorted(cells, np.arange(0, rest + CHUNK, CHUNK) * width)
+        out = [(c, (cells[a:b] - c * CHUNK * width).astype(np.int32).tobytes(), table[cells[a:b]].tobytes()) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        yield pd.DataFrame(out, columns=["chunk", "cells", "n"])
+
+    def added(frame: pd.DataFrame) -> pd.DataFrame:
+        table = np.zeros(CHUNK * width)
+        for cells, n in zip(frame["cells"], frame["n"]):
+            table[np.frombuffer(cells, np.int32)] += np.frombuffer(n, np.int32)
+        return pd.DataFrame({"chunk": frame["chunk"][:1], "roots": [np.sqrt(table).astype(np.float32).tobytes()]})
+
+    def grouped(frame: pd.DataFrame) -> pd.DataFrame:
+        profile = np.zeros((-(-rest // CHUNK), CHUNK * width), np.float32)
+        for chunk, roots in zip(frame["chunk"], frame["roots"]):
+            profile[chunk] = np.frombuffer(roots, np.float32)
+        return pd.DataFrame({"classes": [shared.value.grouped(profile.reshape(-1, width)[:rest]).astype(np.int64).tobytes()]})
+
+    tables = docs.select("text").mapInPandas(counted, "chunk int, cells binary, n binary").groupBy("chunk").applyInPandas(added, "chunk int, roots binary")
+    found = tables.withColumn("task", F.lit(0)).groupBy("task").applyInPandas(grouped, "classes binary").first()
+    return np.frombuffer(found.classes, np.int64) if found else model.classes
+
+
+def _epoch(docs: DataFrame, model: LogBilinear) -> None:
+    """Let every task learn from its own texts, and take the mean of what they found."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def learned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = copy.deepcopy(shared.value)  # later tasks of this process start from the shared one
+        met, n = np.zeros(own.inputs), 0
+        for tokens, before in _numbered(own, frames):
+            own.learn(tokens, before)
+            met += np.bincount(before.ravel(), minlength=own.inputs)
+            n += len(tokens)
+        if not n:
+            return
+        rows = np.flatnonzero(met)
+        values = np.hstack([own.words[rows], own.sums["words"][rows]])
+        cuts = np.searchsorted(rows, np.arange(0, own.inputs + CHUNK, CHUNK))
+        out = [(c, (rows[a:b] % CHUNK).tobytes(), met[rows[a:b]].tobytes(), values[a:b].tobytes()) for c, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        out.append((-1, np.zeros(1, np.int64).tobytes(), np.array([float(n)]).tobytes(), np.concatenate([x.ravel() for x in own.small()]).tobytes()))
+        yield pd.DataFrame(out, columns=["chunk", "rows", "weights", "values"])
+
+    def mean(frame: pd.DataFrame) -> pd.DataFrame:
+        chunk = int(frame["chunk"].iloc[0])
+        weights, sums = np.zeros(CHUNK if chunk >= 0 else 1), 0.0
+        for rows, weight, values in zip(frame["rows"], frame["weights"], frame["values"]):
+            rows, weight = np.frombuffer(rows, np.int64), np.frombuffer(weight)
+            values = np.frombuffer(values, np.float32).reshape(len(rows), -1)
+            if not weights.any():
+                sums = np.zeros((len(weights), values.shape[1]))
+            weights[rows] += weight
+            sums[rows] += values * weight[:, None]
+        rows = np.flatnonzero(weights)
+        return pd.DataFrame({"chunk": [chunk], "rows": [rows.tobytes()], "values": [(sums[rows] / weights[rows, None]).astype(np.float32).tobytes()]})
+
+    found = docs.select("text").mapInPandas(learned, "chunk int, rows binary, weights binary, values binary")
+    for r in found.groupBy("chunk").applyInPandas(mean, "chunk int, rows binary, values binary").collect():
+        rows, values = np.frombuffer(r["rows"], np.int64), np.frombuffer(r["values"], np.float32)
+        if r.chunk >= 0:
+            model.words[r.chunk * CHUNK + rows], model.sums["words"][r.chunk * CHUNK + rows] = np.hsplit(values.reshape(len(rows), -1), 2)
+            continue
+        for x in model.small():
+            x[...], values = values[: x.size].reshape(x.shape), values[x.size :]
+    shared.unpersist()
+
+
 def fit(docs: DataFrame, counts: DataFrame) -> tuple[DataFrame, LogBilinear]:
     """The counts of all but the frequent words, and the trained model."""
-    spark = docs.sparkSession
     top = counts.where(F.length("word") <= LONGEST).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent, held = [bytes(r.word) for r in top], np.array([r.n for r in top], float)
     least = (int(top[-1].n), bytes(top[-1].word)) if len(top) == FREQUENT else (0, b"")
@@ -198,26 +309,14 @@ def fit(docs: DataFrame, counts: DataFrame) -> tuple[DataFrame, LogBilinear]:
     masses = np.zeros((2, ENDINGS))
     for r in others.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
         masses[:, r.ending] = r.n, r.kinds
-    blank = spark.sparkContext.broadcast((frequent, held, masses[0] + _PSEUDO * masses[1]))
-
-    def train(frame: pd.DataFrame) -> pd.DataFrame:
-        model = LogBilinear(*blank.value)
-        numbers = model.numbers()
-        texts = [np.fromiter(map(numbers.__getitem__, [*words(t, lower=True), END]), np.int64) for t in frame["text"]]
-        tokens, before = model.contexts(texts)
-        model.group(tokens, before)
-        model.train(tokens, before)
-        model.prepare()
-        return pd.DataFrame({"model": [pickle.dumps(model)]})
-
-    sample = docs.select("text", F.xxhash64("doc_id").alias("turn")).orderBy("turn").limit(TRAINED_DOCUMENTS)
-    trained = sample.withColumn("task", F.lit(0)).groupBy("task").applyInPandas(train, "model binary").first()
-    if trained is None:
-        model = LogBilinear(*blank.value)
-        model.train(*model.contexts([]))
-        model.prepare()
-    else:
-        model = pickle.loads(trained.model)
+    model = LogBilinear(frequent, held, masses[0] + _PSEUDO * masses[1])
+    docs = docs.coalesce(parts_for(docs, F.length("text"), TASK_CHARS))
+    model.classes = _classes(docs, model)
+    model.start()
+    for _ in range(EPOCHS):
+        _epoch(docs, model)
+    model.prepare()
+    del model.sums
     model.other_mass = masses[0] + _PSEUDO * (masses[1] + 1)
     return others, model
 

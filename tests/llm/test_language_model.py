@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tabcycle.llm import language_model
-from tabcycle.llm.language_model import LogBilinear, text_scores
+from tabcycle.llm.language_model import LogBilinear, count_words, fit, text_scores
 
 
 def texts(n=600):
@@ -49,5 +49,14 @@ def test_probabilities_sum_to_one():
         assert (10 ** model.log10(everything, np.tile(context, (len(everything), 1)))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_learns_from_every_document(documents):
+    docs = documents([(i, f"word{i} the") for i in range(4000)]).repartition(3)
+    _, model = fit(docs, count_words(docs))
+    start = LogBilinear(model.frequent, model.counts[: len(model.frequent)], np.ones(language_model.ENDINGS))
+    start.start()
+    learned = (model.words != start.words).any(axis=1)
+    assert all(learned[i] for i, word in enumerate(model.frequent) if word != language_model.END)
+
+
 def test_no_documents(spark, documents, stored):
     assert text_scores(spark, stored(documents=documents([]))).count() == 0
