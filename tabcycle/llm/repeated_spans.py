@@ -133,12 +133,17 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parts(order: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each document, by its whole key, so that copies of one text go to all parts."""
+    return (_mixed(_mixed(order.astype(np.uint64)) + text.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
 def _places(width: int, buckets: int):
     """Task body: windows of a batch, packed by bucket."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in slices(frame, "text", _BATCH_CHARS):
+            for part in slices(frame.drop_duplicates(["doc_order", "text"]), "text", _BATCH_CHARS):  # equal rows are one place
                 keys = part[["doc_order", "text_key"]].to_numpy(np.int64)
                 first, second, row, start = _windows(part, width)
                 place = (_ranks(keys)[row] << 32) | start
@@ -175,7 +180,7 @@ def _later_places(parts: int):
         open_ = np.flatnonzero(~later)
         later[open_] = ~_earliest(hashes, (_ranks(np.stack([order, text], 1))[row[open_]] << 32) | start[open_])
         row, start = row[later], start[later]
-        part = text[row] % parts
+        part = _parts(order, text, parts)[row]
         dealt = np.argsort(part, kind="stable")
         row, start, part = row[dealt], start[dealt], part[dealt]
         out = []

@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from tabcycle.llm.repeated_spans import remove_repeats, repeated_passages
+import pandas as pd
+
+from tabcycle.llm.repeated_spans import _later_places, _places, _unpacked, remove_repeats, repeated_passages
 
 
 def brute(rows, width):
@@ -43,6 +45,14 @@ def test_same_as_brute_force(documents):
         assert sum(s.end - s.start for s in r.removed_spans) == r.n_removed
 
 
+def test_copies_of_one_text_go_to_all_parts():
+    copies = pd.DataFrame({"doc_order": range(800), "text_key": 7, "text": " ".join(map(str, range(30)))})
+    repeats = _later_places(8)(pd.concat(_places(20, 1)([copies])))
+    held = [set(_unpacked(d)[0].tolist()) for d in repeats["documents"]]
+    assert repeats["part"].nunique() == 8 and max(map(len, held)) < 200
+    assert sum(map(len, held)) == len(set.union(*held)) == 799  # each document but the first, in one part
+
+
 def test_empty_table_and_clashing_names(spark, documents):
     assert remove_repeats(documents([])).count() == 0
     df = spark.createDataFrame([(1, "a b", 7, "k")], "doc_id long, text string, n_words int, kept_text string")
