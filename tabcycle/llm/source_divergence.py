@@ -32,7 +32,7 @@ LEAST_DOCUMENTS = 10
 #: Terms reported for each source.
 TOP_TERMS = 10
 #: Terms times sources that one block holds.
-_BLOCK_CELLS = 1_000_000
+_BLOCK_CELLS = 100_000
 
 
 def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

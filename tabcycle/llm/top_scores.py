@@ -85,8 +85,9 @@ def _first_scores(results: int):
             whole = sum(np.take_along_axis(s, listed, 1) for s in scores)
             own = whole > lowest
             own[:, 1:] &= listed[:, 1:] != listed[:, :-1]  # an entry of several lists counts once
-            query, place = np.nonzero(own)
-            out.append(pd.DataFrame({"query_id": part["vec_id"].to_numpy()[query], "score": whole[query, place].astype(np.int64)}))
+            highest = -np.sort(np.where(own, -whole, -lowest), axis=1)[:, :results]
+            query, place = np.nonzero(highest > lowest)
+            out.append(pd.DataFrame({"query_id": part["vec_id"].to_numpy()[query], "score": highest[query, place].astype(np.int64)}))
         return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "score"])
 
     return run
