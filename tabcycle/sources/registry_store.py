@@ -1,8 +1,7 @@
-"""A run history and model registry kept as Parquet tables in a job's folder.
+"""A run history and model registry kept as tables between runs.
 
-The store starts from given ``runs`` and ``model_versions`` tables, appends
-new runs, and writes each new registry state to a fresh location (a table
-that is being read is never overwritten in place).
+A new store starts from given ``runs`` and ``model_versions`` tables. Opened
+again, it goes on from what was logged and registered before.
 """
 
 from __future__ import annotations
@@ -11,53 +10,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.operators import registry
+from tabcycle.sources.versioned import VersionedTables, matching
 
 
 class RegistryStore:
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, versions: DataFrame):
-        self.spark = spark
-        self.folder = folder
-        self._state = 0
-        runs.select(*registry.RUNS_SCHEMA.names).write.mode("overwrite").parquet(self._runs_path())
-        versions.select(*registry.VERSIONS_SCHEMA.names).write.mode("overwrite").parquet(self._versions_path())
-
-    def _runs_path(self) -> str:
-        return f"{self.folder}/runs"
-
-    def _versions_path(self, state: int | None = None) -> str:
-        return f"{self.folder}/model_versions/state={self._state if state is None else state}"
+        self.spark, self.tables = spark, VersionedTables(spark, folder)
+        given = {"runs": runs.select(*registry.RUNS_SCHEMA.names), "model_versions": versions.select(*registry.VERSIONS_SCHEMA.names)}
+        new = [self.tables.stage(name, rows) for name, rows in given.items() if name not in self.tables]
+        if new:
+            self.tables.commit(append=new)
+
+    @classmethod
+    def of(cls, tables: VersionedTables) -> RegistryStore:
+        """The registry in a store that already holds both tables."""
+        store = cls.__new__(cls)
+        store.spark, store.tables = tables.spark, tables
+        return store
 
     def runs(self) -> DataFrame:
-        return self.spark.read.parquet(self._runs_path())
+        return self.tables.read("runs")
 
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self._versions_path())
+        return self.tables.read("model_versions")
 
     def log_run(self, run: DataFrame) -> None:
-        run.select(*registry.RUNS_SCHEMA.names).write.mode("append").parquet(self._runs_path())
+        self.tables.commit(append=[self.tables.stage("runs", run)])
 
     def replace_versions(self, versions: DataFrame) -> None:
-        nxt = self._state + 1
-        versions.select(*registry.VERSIONS_SCHEMA.names).write.mode("overwrite").parquet(self._versions_path(nxt))
-        self._state = nxt
+        self.tables.commit(replace=[self.tables.stage("model_versions", versions)])
 
     def register(self, model_name: str, run_id: str, stage: str = "None", description: str | None = None) -> int:
         """Append the next version of ``model_name`` for ``run_id``."""
-        versions = self.versions()
-        version = registry.next_version(versions, model_name)
+        version = registry.next_version(self.versions(), model_name)
         row = self.spark.createDataFrame(
             [(model_name, version, run_id, stage, description, {}, None)], registry.VERSIONS_SCHEMA
         ).withColumn("created_at", F.current_timestamp())
-        self.replace_versions(versions.unionByName(row))
+        self.tables.commit(append=[self.tables.stage("model_versions", row)])
         return version
 
     def promote(self, model_name: str, version: int) -> None:
         """Move one version to Production and archive the model's other Production versions."""
-        v = self.versions()
-        same = F.col("model_name") == model_name
-        stage = (
-            F.when(same & (F.col("version") == version), "Production")
-            .when(same & (F.col("stage") == "Production"), "Archived")
-            .otherwise(F.col("stage"))
-        )
-        self.replace_versions(v.withColumn("stage", stage))
+        chosen = F.col("version") == version
+        moved = (F.col("model_name") == model_name) & (chosen | (F.col("stage") == "Production"))
+        self.tables.change({"model_versions": (matching(moved), {"stage": F.when(chosen, "Production").otherwise("Archived")})})
