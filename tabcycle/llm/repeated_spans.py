@@ -55,8 +55,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def _polynomials(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Sum of ``values[start + j] * base**j`` over each range, from prefix sums."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(base, len(values)), out=sums[1:])
-    return (sums[ends] - sums[starts]) * _powers(pow(base, -1, 2**64), len(values) + 1)[starts]
+    terms = _powers(base, len(values))
+    terms *= values
+    np.cumsum(terms, out=sums[1:])
+    del terms
+    out = sums[ends]
+    out -= sums[starts]
+    del sums
+    out *= _powers(pow(base, -1, 2**64), len(values) + 1)[starts]
+    return out
 
 
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,9 +85,9 @@ def _windows(frame: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, n
         counts.append(n)
     hashes, counts = np.concatenate(hashes), np.concatenate(counts)
     begins = np.cumsum(counts) - counts
-    row = np.repeat(np.arange(len(counts)), np.maximum(counts - width + 1, 0))
     held = np.maximum(counts - width + 1, 0)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(held) - held, held)
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), held)
+    start = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(held) - held).astype(np.int32), held)
     at = begins[row] + start
     first, second = (_mixed(_polynomials(hashes, at, at + width, b)) for b in _BASES[1:])
     return first, second, row, start
@@ -138,17 +145,30 @@ def _parts(order: np.ndarray, text: np.ndarray, parts: int) -> np.ndarray:
     return (_mixed(_mixed(order.astype(np.uint64)) + text.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames put together until they hold as many characters as are hashed together."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += frame["text"].str.len().sum()
+        if size >= _BATCH_CHARS:
+            yield pd.concat(held)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held)
+
+
 def _places(width: int, buckets: int):
     """Task body: windows of a batch, packed by bucket."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _gathered(frames):
             for part in slices(frame.drop_duplicates(["doc_order", "text"]), "text", _BATCH_CHARS):  # equal rows are one place
                 keys = part[["doc_order", "text_key"]].to_numpy(np.int64)
                 first, second, row, start = _windows(part, width)
-                place = (_ranks(keys)[row] << 32) | start
-                fresh = _earliest(first, place)
-                target = (second % np.uint64(buckets)).astype(np.int64)
+                fresh = _earliest(first, (_ranks(keys)[row] << 32) | start)
+                target = (second % np.uint64(buckets)).astype(np.int32)
+                del second
                 target[~fresh] = row[~fresh] % buckets + buckets
                 order = np.argsort(target, kind="stable")
                 cuts = np.searchsorted(target[order], np.arange(2 * buckets + 1))

@@ -57,17 +57,24 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(bits.view("<i8")[0])
 
 
+def text_key() -> Column:
+    """A number for the text of a row; null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def add_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``simhash`` of every row."""
+    """``doc_id``, ``text_key`` and ``simhash`` of every row; the key is equal for equal texts."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"],
+                "text_key": frame["text_key"],
                 "simhash": np.array([fingerprint(t, shingle_words) for t in frame["text"]], np.int64),
             })
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, "doc_id long, simhash long")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+    return keyed.mapInPandas(run, "doc_id long, text_key long, simhash long")
 
 
 def _segments(count: int) -> list[tuple[int, int]]:
@@ -148,8 +155,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """Fingerprint and near-duplicate group of every document.
 
     Needs ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``,
-    ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id that
-    can be reached over links. Words are lower-cased in A-Z; a text with fewer
+    ``fingerprint`` (16 hex digits), ``component_id``, the smallest id that can
+    be reached over links, and ``text_key``, the ``text_key()`` of the row. Words are lower-cased in A-Z; a text with fewer
     words than a shingle is one shingle; null and empty texts have fingerprint
     zero and are linked like any other. A row with a null id takes part under
     no id: it gets the group of its fingerprint, or null if it stands alone.
@@ -159,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = components(near_fingerprints(reps, max_bits))
     groups = reps.join(groups, reps["rep"] == groups["node"], "left").select("simhash", F.coalesce("component_id", "rep").alias("component_id"))
     return prints.join(groups, "simhash", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
     )
 
 

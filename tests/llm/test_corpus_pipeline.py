@@ -35,3 +35,12 @@ def test_every_stage_takes_effect(spark, stored):
 def test_empty_tables(spark, stored):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     assert corpus_pipeline.run(spark, stored(documents=docs, labels=spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Ids repeat here, and some are missing."""
+    one, two, three = ("one text here", "another thing there", "that is a third")
+    rows = [(3, two), (5, one), (5, two), (7, one), (7, one), (None, one), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(3, two), (5, one), (None, three)]
