@@ -8,7 +8,7 @@ the next one reads it from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
@@ -16,20 +16,32 @@ from tabcycle.llm import byte_pairs, mixing, repeated_spans, simhash, toxicity
 from tabcycle.llm.common import saved
 
 
+#: Documents that a Python task holds at once. Texts are long, so these are fewer than Spark's default.
+BATCH_ROWS = 2000
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the nearest labelled examples do not call toxic."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)  # for all stages
     labels = load(spark, sf_dir, "labels").where(~toxicity.held_out())
     return toxicity.score_toxicity(docs, labels).where("predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group.
+    """Keep exactly one row of each group: that with the smallest id, then the smallest text key.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Ids may repeat or be missing. A row without an id stays only if its group has no other.
     """
+
+    def row_key(doc_id: str, text: Column) -> Column:
+        return F.xxhash64(F.coalesce(F.col(doc_id).cast("string"), F.lit("none")), text)
+
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))).agg(first)
+    kept = kept.select(row_key("first.doc_id", F.col("first.text_key")).alias("_row"))
+    keyed = docs.withColumn("_row", row_key("doc_id", simhash.text_key()))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
