@@ -131,6 +131,14 @@ def _earliest(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
     return first
 
 
+def _first_of_each(hashes: np.ndarray) -> np.ndarray:
+    """Like ``_earliest`` for windows that come in the order of their places."""
+    order = np.argsort(hashes, kind="stable")
+    first = np.ones(len(hashes), bool)
+    first[order[1:]] = np.diff(hashes[order]) != 0
+    return first
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """Position of each (order, text) key in their order; equal keys share one."""
     order = np.lexsort((keys[:, 1], keys[:, 0]))
@@ -161,25 +169,28 @@ def _gathered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _places(width: int, buckets: int):
     """Task body: windows of a batch, packed by bucket."""
 
+    def packed(part: pd.DataFrame) -> pd.DataFrame:
+        keys = part[["doc_order", "text_key"]].to_numpy(np.int64)
+        first, second, row, start = _windows(part, width)
+        fresh = _first_of_each(first)
+        target = (second % np.uint64(buckets)).astype(np.int32)
+        del second
+        target[~fresh] = row[~fresh] % buckets + buckets
+        order = np.argsort(target, kind="stable")
+        cuts = np.searchsorted(target[order], np.arange(2 * buckets + 1))
+        out = []
+        for b in np.flatnonzero(np.diff(cuts)):
+            own = order[cuts[b] : cuts[b + 1]]
+            settled = bool(b >= buckets)
+            heads, sizes = _runs(row[own])
+            order_, text = keys[row[own][heads]].T
+            out.append((int(b % buckets), settled, b"" if settled else first[own].tobytes(), _packed(order_, text, sizes), _planes(start[own])))
+        return pd.DataFrame(out, columns=["bucket", "settled", "hashes", "documents", "starts"])
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _gathered(frames):
             for part in slices(frame.drop_duplicates(["doc_order", "text"]), "text", _BATCH_CHARS):  # equal rows are one place
-                keys = part[["doc_order", "text_key"]].to_numpy(np.int64)
-                first, second, row, start = _windows(part, width)
-                fresh = _earliest(first, (_ranks(keys)[row] << 32) | start)
-                target = (second % np.uint64(buckets)).astype(np.int32)
-                del second
-                target[~fresh] = row[~fresh] % buckets + buckets
-                order = np.argsort(target, kind="stable")
-                cuts = np.searchsorted(target[order], np.arange(2 * buckets + 1))
-                out = []
-                for b in np.flatnonzero(np.diff(cuts)):
-                    own = order[cuts[b] : cuts[b + 1]]
-                    settled = bool(b >= buckets)
-                    heads, sizes = _runs(row[own])
-                    order_, text = keys[row[own][heads]].T
-                    out.append((int(b % buckets), settled, b"" if settled else first[own].tobytes(), _packed(order_, text, sizes), _planes(start[own].astype(np.int32))))
-                yield pd.DataFrame(out, columns=["bucket", "settled", "hashes", "documents", "starts"])
+                yield packed(part.sort_values(["doc_order", "text_key"]))
 
     return run
 

@@ -41,7 +41,7 @@ THRESHOLD = 0.3
 #: Evidence (G statistic) that a term marks toxic texts.
 _EVIDENCE = 18.0
 _PREFIXES = (4, 5)
-_BLOCK, _CACHED = 64, 400_000
+_BLOCK, _CACHED = 64, 100_000
 #: Texts searched at once, and by how much a bound may lie under a cosine through rounding.
 _TOGETHER, _SLACK = 256, 1e-8
 _PUNCTUATION = string.punctuation.encode()
