@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     OneVsRest,
@@ -187,11 +186,6 @@ def one_vs_rest_svm(C: float, n: int, max_iter: int = 100) -> OneVsRest:
     return OneVsRest(classifier=svc, labelCol="label_idx", featuresCol="features", rawPredictionCol="rawPrediction")
 
 
-def boosted_one_vs_rest(rounds: int, rate: float, depth: int, seed: int = 42) -> OneVsRest:
-    gbt = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, seed=seed)
-    return OneVsRest(classifier=gbt, labelCol="label_idx", featuresCol="features", rawPredictionCol="rawPrediction")
-
-
 def margins_to_probabilities(scored: DataFrame, k: int, raw_col: str = "rawPrediction") -> DataFrame:
     """Softmax over one-vs-rest margins: a probability per class summing to 1."""
     m = vector_to_array(raw_col)
@@ -206,11 +200,6 @@ def platt_calibrator(max_iter: int = 100) -> LogisticRegression:
     return LogisticRegression(labelCol="label_idx", featuresCol="margins", maxIter=max_iter, family="multinomial")
 
 
-def leaves_to_depth(leaves: int) -> int:
-    """A leaf limit L fits in a tree of depth ceil(log2 L)."""
-    return max(1, math.ceil(math.log2(leaves)))
-
-
 def save_bundle(spark: SparkSession, model: PipelineModel, path: str, meta: dict) -> None:
     """Save the fitted pipeline and its metadata (classes, feature order,
     metrics, split sizes) side by side."""
