@@ -211,18 +211,6 @@ class Codec:
         return self.joined[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
-_CODECS: dict[tuple[int, str], Codec] = {}
-
-
-def _codec(tokens, pattern: str) -> Codec:
-    """One codec per worker process and table."""
-    key = (tokens.id if hasattr(tokens, "id") else id(tokens), pattern)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = Codec(parse_ranks(tokens.value), pattern)
-    return _CODECS[key]
-
-
 def _shared_ranks(spark: SparkSession, ranks_path: str | None):
     """The ranks file (under a megabyte), sent to the executors once."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -242,7 +230,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
     ranks = _shared_ranks(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks, pattern)
+        codec = Codec(parse_ranks(ranks.value), pattern)
         for batch in batches:
             for part in batch_slices(batch, pc.binary_length(batch.column("text")), _BYTES):
                 ids, cuts = codec.encode(part.column("text").to_pylist())
@@ -257,7 +245,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = _shared_ranks(encoded.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks, SPLIT_PATTERN)
+        codec = Codec(parse_ranks(ranks.value), SPLIT_PATTERN)
         for batch in batches:
             for part in batch_slices(batch, pc.list_value_length(batch.column("token_ids")), _IDS):
                 lists = part.column("token_ids")
