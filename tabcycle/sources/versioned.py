@@ -17,9 +17,10 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +41,13 @@ class Part:
 
     table: str
     path: str
-    rows: int
     data: DataFrame
 
+    @cached_property
+    def rows(self) -> int:
+        """Number of rows, from the footers of the files."""
+        return self.data.count()
+
 
 class VersionedTables:
     def __init__(self, spark: SparkSession, folder: str):
@@ -76,15 +81,15 @@ class VersionedTables:
         return self._scan(table, self._tables[table][1])
 
     def stage(self, table: str, rows: DataFrame) -> Part:
-        """Write rows for a table and count them on the way. They show up once committed.
+        """Write rows for a table. They show up once committed.
 
         Rows for a table that exists get its columns and types.
         """
         if table in self:
             rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self._scan(table, []).schema.fields])
-        path, seen = f"{self.folder}/{table}/{uuid.uuid4().hex}", Observation()
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return Part(table, path, seen.get["rows"], self.spark.read.schema(rows.schema).parquet(path))
+        path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return Part(table, path, self.spark.read.schema(rows.schema).parquet(path))
 
     def adopt(self, tables: Mapping[str, str]) -> None:
         """Start the tables that the store lacks from existing Parquet files, without a copy.
