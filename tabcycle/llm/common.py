@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -28,6 +29,16 @@ def words(text: str | None, lower: bool = False) -> list[bytes]:
     return (raw.translate(LOWER_CASE) if lower else raw).split()
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark reuses Python workers, so what they keep for later would add to the needs of the next stages.
+    """
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
-from tabcycle.llm.common import fresh_names, parts_for, schema_with, slices, utf8, words
+from tabcycle.llm.common import fresh_names, give_back_memory, parts_for, schema_with, slices, utf8, words
 
 _RANDOM = np.random.default_rng(20)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
@@ -76,21 +76,23 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(_polynomials(_BYTE_VALUES[data], starts, ends, _BASES[0])), np.diff(np.searchsorted(starts, limits))
 
 
-def _windows(frame: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of a batch: its two hashes, its row in the batch and its start."""
-    hashes, counts = [], []
+def _windows(frame: pd.DataFrame, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of a batch: its hash, its bucket, its row in the batch and its start.
+
+    A few texts at a time, since the hashes need many times the memory of what is kept.
+    """
+    found, row = [], 0
     for part in slices(frame, "text", _HASHED_CHARS):
-        h, n = _word_hashes([utf8(t) for t in part["text"]])
-        hashes.append(h)
-        counts.append(n)
-    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
-    begins = np.cumsum(counts) - counts
-    held = np.maximum(counts - width + 1, 0)
-    row = np.repeat(np.arange(len(counts), dtype=np.int32), held)
-    start = np.arange(len(row), dtype=np.int32) - np.repeat((np.cumsum(held) - held).astype(np.int32), held)
-    at = begins[row] + start
-    first, second = (_mixed(_polynomials(hashes, at, at + width, b)) for b in _BASES[1:])
-    return first, second, row, start
+        hashes, counts = _word_hashes([utf8(t) for t in part["text"]])
+        held = np.maximum(counts - width + 1, 0)
+        own = np.repeat(np.arange(len(counts), dtype=np.int32), held)
+        start = np.arange(len(own), dtype=np.int32) - np.repeat((np.cumsum(held) - held).astype(np.int32), held)
+        at = (np.cumsum(counts) - counts)[own] + start
+        first, second = (_mixed(_polynomials(hashes, at, at + width, b)) for b in _BASES[1:])
+        found.append((first, (second % np.uint64(buckets)).astype(np.int32), own + np.int32(row), start))
+        row += len(part)
+    first, bucket, own, start = map(np.concatenate, zip(*found))
+    return first, bucket, own, start
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -171,10 +173,8 @@ def _places(width: int, buckets: int):
 
     def packed(part: pd.DataFrame) -> pd.DataFrame:
         keys = part[["doc_order", "text_key"]].to_numpy(np.int64)
-        first, second, row, start = _windows(part, width)
+        first, target, row, start = _windows(part, width, buckets)
         fresh = _first_of_each(first)
-        target = (second % np.uint64(buckets)).astype(np.int32)
-        del second
         target[~fresh] = row[~fresh] % buckets + buckets
         order = np.argsort(target, kind="stable")
         cuts = np.searchsorted(target[order], np.arange(2 * buckets + 1))
@@ -191,6 +191,7 @@ def _places(width: int, buckets: int):
         for frame in _gathered(frames):
             for part in slices(frame.drop_duplicates(["doc_order", "text"]), "text", _BATCH_CHARS):  # equal rows are one place
                 yield packed(part.sort_values(["doc_order", "text_key"]))
+                give_back_memory()
 
     return run
 

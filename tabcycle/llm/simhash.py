@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
-from tabcycle.llm.common import fresh_names, saved, words
+from tabcycle.llm.common import fresh_names, give_back_memory, saved, words
 from tabcycle.llm.components import components
 
 SEED = 42
@@ -72,6 +72,7 @@ def add_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                 "text_key": frame["text_key"],
                 "simhash": np.array([fingerprint(t, shingle_words) for t in frame["text"]], np.int64),
             })
+        give_back_memory()
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     return keyed.mapInPandas(run, "doc_id long, text_key long, simhash long")

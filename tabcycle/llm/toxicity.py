@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabcycle.context import load
-from tabcycle.llm.common import fresh_names, schema_with, words
+from tabcycle.llm.common import fresh_names, give_back_memory, schema_with, words
 
 #: Labelled documents of each class in the index.
 EXAMPLES = 4000
@@ -230,6 +230,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 frame = whole.iloc[i : i + _TOGETHER]
                 scores, evidence = index.value.score(frame["text"].tolist())
                 yield frame.assign(score=scores, predicted=(scores >= THRESHOLD).astype(np.int32), evidence=evidence)
+        give_back_memory()
 
     return docs.mapInPandas(run, schema_with(docs, "score double, predicted int, evidence array<long>"))
 
