@@ -70,15 +70,15 @@ class Rule:
     reject: bool = True
 
 
-def validate_rows(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row per input row breaking at least one rule: key, sorted names of
-    the broken rules and whether any of them rejects."""
+def broken_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows breaking at least one rule, with the sorted names of the broken
+    rules in ``violations``; ``rejected`` tells whether any of them rejects."""
     names = F.array_compact(
         F.array(*[F.when(F.coalesce(r.broken, F.lit(False)), F.lit(r.name)) for r in rules])
     )
     reject_names = [r.name for r in rules if r.reject]
     return (
-        df.select(F.col(key), F.array_sort(names).alias("violations"))
+        df.withColumn("violations", F.array_sort(names))
         .where(F.size("violations") > 0)
         .withColumn(
             "rejected",
@@ -87,6 +87,11 @@ def validate_rows(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def validate_rows(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
+    """Key, broken rules and verdict of each row breaking at least one rule."""
+    return broken_rows(df, rules).select(key, "violations", "rejected")
+
+
 def rule_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows breaking each rule, in one aggregate; rules nobody breaks count 0."""
     agg = df.agg(

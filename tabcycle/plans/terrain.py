@@ -57,14 +57,16 @@ def collect_new_rows(feed: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFr
     unseen = first.join(history_hashes(raw), "data_hash", "left_anti")
     landed = unseen.select("data_hash", "r.*")
     key = ["served_at", "batch_number"]
-    marks = landed.select(*key, "position", F.lit(True).alias("_in"))
+    # counted apart, since a re-delivered envelope repeats the place of each landed row
+    outcome = F.when(F.col("n_values") != len(COLUMNS), "failed")
     report = (
-        rows.join(marks, [*key, "position"], "left")
+        rows.select(*key, F.lit(1).alias("row"), outcome.alias("outcome"))
+        .unionByName(landed.select(*key, F.lit(0).alias("row"), F.lit("inserted").alias("outcome")))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("received"),
-            F.count_if(F.col("_in")).alias("inserted"),
-            F.count_if(F.col("n_values") != len(COLUMNS)).alias("failed"),
+            F.sum("row").alias("received"),
+            F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+            F.count_if(F.col("outcome") == "failed").alias("failed"),
         )
         .withColumn("duplicated", F.col("received") - F.col("inserted") - F.col("failed"))
     )
