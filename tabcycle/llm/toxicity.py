@@ -2,7 +2,9 @@
 
 Texts are TF-IDF vectors over the terms that toxic examples use clearly more
 often than clean ones. Terms are words and their first letters, so that
-inflected forms meet. The examples form an inverted index in blocks; each term
+inflected forms meet. Letters that begin one in a hundred words of a text or
+more are a term of their own: an insult now and then in a long text is not the
+same as one in each paragraph. The examples form an inverted index in blocks; each term
 keeps the highest weight that any example of a block gives it. The sum of these
 bounds the cosines in the block, so a query opens only the blocks that can still
 hold a nearer example. The result is exact. Texts are searched many at a time:
@@ -41,6 +43,8 @@ THRESHOLD = 0.3
 #: Evidence (G statistic) that a term marks toxic texts.
 _EVIDENCE = 18.0
 _PREFIXES = (4, 5)
+#: A beginning is dense in a text if at least one in so many words has it.
+_DENSE = 100
 _BLOCK, _CACHED = 64, 100_000
 #: Texts searched at once, and by how much a bound may lie under a cosine through rounding.
 _TOGETHER, _SLACK = 256, 1e-8
@@ -53,12 +57,18 @@ def terms_of(word: bytes) -> list[bytes]:
     return [word, *[word[:n] + b"*" for n in _PREFIXES if len(word) >= n]] if word else []
 
 
+def _dense(term: bytes) -> bytes:
+    """The term that says that a beginning is dense in its text."""
+    return term + b"*"
+
+
 class _Vocabulary(dict):
     """Numbers of the known terms of each word; remembers words it has met."""
 
     def __init__(self, terms: list[bytes]):
         super().__init__()
         self.number = {t: i for i, t in enumerate(terms)}
+        self.dense = {i: self.number[_dense(t)] for t, i in self.number.items() if t.endswith(b"*") and _dense(t) in self.number}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > _CACHED:
@@ -68,7 +78,10 @@ class _Vocabulary(dict):
 
     def counts(self, text: str | None) -> Counter:
         """How often each known term stands in a text."""
-        return Counter(i for known in map(self.__getitem__, words(text, lower=True)) if known for i in known)
+        all_words = words(text, lower=True)
+        found = Counter(i for known in map(self.__getitem__, all_words) if known for i in known)
+        found.update({self.dense[i]: n for i, n in found.items() if i in self.dense and n * _DENSE >= len(all_words)})
+        return found
 
 
 class NearestExamples:
@@ -159,7 +172,12 @@ def _term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         counts = [Counter(), Counter()]
         for text, toxic in zip(frame["text"], frame["toxic"]):
-            counts[toxic].update({t for w in set(words(text, lower=True)) for t in terms_of(w)})
+            all_words, found = words(text, lower=True), Counter()
+            for word, n in Counter(all_words).items():
+                for term in terms_of(word):
+                    found[term] += n
+            counts[toxic].update(found.keys())
+            counts[toxic].update(_dense(t) for t, n in found.items() if t.endswith(b"*") and n * _DENSE >= len(all_words))
         terms = list(counts[1])  # a term that no toxic text has can't mark one
         rest = [t for t in counts[0] if t not in counts[1]]
         yield pd.DataFrame({"term": terms + rest, "toxic": [counts[1][t] for t in terms + rest], "clean": [counts[0][t] for t in terms + rest]})

@@ -60,6 +60,19 @@ def test_every_marking_term_counts(spark, documents):
     assert set(map(str.encode, insults)) <= set(fit(documents(toxic + clean), labels).vocabulary.number)
 
 
+def test_insults_now_and_then_differ_from_many(spark, documents):
+    """Insults here are made up. Toxic texts have one in 20 words, clean ones one in 400."""
+    rnd = random.Random(3)
+
+    def text(length, every):
+        return " ".join(f"zork{rnd.choice('abcdefgh')}{rnd.choice('ijklmnop')}" if j % every == 0 else rnd.choice("uvwxyz") for j in range(length))
+
+    docs = [(i, text(60, 20) if i % 4 == 0 else text(400, 400)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in docs[:160]], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in score_toxicity(documents(docs), labels).collect()}
+    assert all(got[i] == int(i % 4 == 0) for i in range(160, 200))
+
+
 def test_without_rows_or_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(documents([]), none).count() == 0
