@@ -200,6 +200,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> NearestExamples:
     evidence = 2 * (part(F.col("a"), both * max(share, 1e-9)) + part(F.col("b"), both * max(1 - share, 1e-9)))
     marks = counted.where(F.col("a") > both * share).withColumn("evidence", evidence).where(F.col("evidence") > _EVIDENCE)
     terms = [bytes(r.term) for r in marks.orderBy(F.desc("evidence"), "term").collect()] if n_clean and n_toxic else []
+    known = set(terms)
+    terms += sorted({t[:-1] for t in terms if t.endswith(b"**")} - known)  # what a dense beginning is counted from
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, found, rows = _Vocabulary(terms), np.zeros(len(terms) + 1, np.int64), 0

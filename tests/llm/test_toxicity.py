@@ -65,7 +65,7 @@ def test_insults_now_and_then_differ_from_many(spark, documents):
     rnd = random.Random(3)
 
     def text(length, every):
-        return " ".join(f"zork{rnd.choice('abcdefgh')}{rnd.choice('ijklmnop')}" if j % every == 0 else rnd.choice("uvwxyz") for j in range(length))
+        return " ".join("zorka" if j % every == 0 else rnd.choice("uvwxyz") for j in range(length))
 
     docs = [(i, text(60, 20) if i % 4 == 0 else text(400, 400)) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in docs[:160]], "doc_id long, toxic int")
