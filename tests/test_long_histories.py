@@ -27,3 +27,11 @@ def test_fingerprints_share_state_across_micro_batches(spark, tmp_path):
     streams.stream_to_parquet(landed, f"{tmp_path}/out", f"{tmp_path}/checkpoint", "shared_state")
     got = spark.read.parquet(f"{tmp_path}/out").selectExpr("position", "unix_timestamp(served_at) AS t").collect()
     assert sorted((r.position, r.t) for r in got) == [(i, int(i >= 1000)) for i in range(100, 1500)]
+
+
+def test_small_files_of_predictions_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "workspace", lambda _spark, job: f"{tmp_path}/{job}")
+    log = spark.createDataFrame([("m", "1", "yes", None)] * 6, "model_name string, model_version string, prediction string, error_type string")
+    log.repartition(3).write.parquet(f"{tmp_path}/prediction_log.parquet")
+    assert [r["rows"] for r in streams.monitor_prediction_counts_stream(spark, str(tmp_path)).collect()] == [6]
+    assert len(glob.glob(f"{tmp_path}/prediction_counts_stream/counts/_mb=*")) == 1
