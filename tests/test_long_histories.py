@@ -35,3 +35,14 @@ def test_small_files_of_predictions_share_a_micro_batch(spark, tmp_path, monkeyp
     log.repartition(3).write.parquet(f"{tmp_path}/prediction_log.parquet")
     assert [r["rows"] for r in streams.monitor_prediction_counts_stream(spark, str(tmp_path)).collect()] == [6]
     assert len(glob.glob(f"{tmp_path}/prediction_counts_stream/counts/_mb=*")) == 1
+
+
+def test_small_files_of_listings_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "workspace", lambda _spark, job: f"{tmp_path}/{job}")
+    record = "named_struct(" + ", ".join(f"'{c}', '1'" for c in [*LISTING_FIELDS, "prev_sold_date"]) + ")"
+    feed = spark.range(6).selectExpr("1 AS group_number", "'d' AS day", "int(id) AS batch_number", "timestamp_seconds(id) AS received_at", f"array({record}) AS data")
+    feed.repartition(3).write.parquet(f"{tmp_path}/listing_feed.parquet")
+    spark.createDataFrame([(7, 3)], "id long, batch_id long").write.parquet(f"{tmp_path}/listing_raw.parquet")
+    landed = streams.listings_stream_ingest(spark, str(tmp_path)).orderBy("id").collect()
+    assert [(r["id"], r["batch_id"], r["batch_number"]) for r in landed] == [(8 + i, 4 + i, i) for i in range(6)]
+    assert len(glob.glob(f"{tmp_path}/listings_stream_ingest/listing_raw_landed/_mb=*")) == 1
