@@ -46,3 +46,12 @@ def test_small_files_of_listings_share_a_micro_batch(spark, tmp_path, monkeypatc
     landed = streams.listings_stream_ingest(spark, str(tmp_path)).orderBy("id").collect()
     assert [(r["id"], r["batch_id"], r["batch_number"]) for r in landed] == [(8 + i, 4 + i, i) for i in range(6)]
     assert len(glob.glob(f"{tmp_path}/listings_stream_ingest/listing_raw_landed/_mb=*")) == 1
+
+
+def test_collected_terrain_history_is_not_broadcast(spark, capsys):
+    feed = spark.createDataFrame([(None, 1, [["1"] * 13, ["2"] * 13])], "served_at timestamp, batch_number int, data array<array<string>>")
+    landed = collect_new_rows(feed, _raw(spark))[0]
+    landed.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [r.elevation for r in landed.collect()] == ["2"]
