@@ -55,3 +55,14 @@ def test_collected_terrain_history_is_not_broadcast(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert [r.elevation for r in landed.collect()] == ["2"]
+
+
+def test_loaded_file_history_is_not_broadcast(spark, tmp_path, monkeypatch):
+    joined = []
+    monkeypatch.setattr("tabcycle.plans.terrain_store.global_rank", lambda rows, order, name: joined.append(rows) or rows.selectExpr("*", f"1L AS {name}"))
+    _raw(spark).write.parquet(f"{tmp_path}/raw")
+    (tmp_path / "new.csv").write_text("\n".join([",".join(COLUMNS), ",".join("1" * 13), ",".join("2" * 13)]))
+    store = VersionedTables(spark, f"{tmp_path}/store")
+    store.adopt({RAW: f"{tmp_path}/raw"})
+    assert load_file(store, [f"{tmp_path}/new.csv"]).first()["landed"] == 1
+    assert "BroadcastHashJoin" not in joined[0]._jdf.queryExecution().toString()
