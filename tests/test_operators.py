@@ -4,9 +4,11 @@ repeated keys, ties and nulls."""
 import math
 import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tabcycle.operators import neighbours
 from tabcycle.operators.features import stratified_split
 from tabcycle.operators.neighbours import knn_classify, knn_predict
 from tabcycle.operators.ranking import global_rank, rank_within
@@ -76,3 +78,18 @@ def test_knn_leave_one_out_matches_brute_force(spark):
     assert got == want
 
 
+
+
+def test_neighbours_across_many_blocks(spark, monkeypatch):
+    """Uneven density and far outliers: neighbours often lie in other blocks than the query."""
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 20)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(0, 0.1, (300, 3)), rng.normal(3, 2, (200, 3)), [[90.0, 0, 0], [0, -80.0, 5]]])
+    df = spark.createDataFrame([(i, *map(float, p), "ab"[i % 2]) for i, p in enumerate(x)], "id long, a double, b double, c double, y string")
+    found = {}
+    for r in neighbours.knn_candidates(df, "id", ["a", "b", "c"], "y", 4).collect():
+        found.setdefault((r.a, r.b, r.c), []).append((r.dist, r.rid))
+    assert len(found) == len(x)
+    for p in x:
+        dist = np.sqrt(((x - p) ** 2).sum(axis=1))
+        assert [i for _, i in sorted(found[tuple(p)])] == list(np.lexsort((np.arange(len(x)), dist))[:4])
