@@ -56,3 +56,11 @@ def test_a_forest_stays_off_the_driver(spark):
     fitted = fit_forest(noise, ["a", "b"], "y", 2, trees=8)
     assert [len(t.feature) for t in fitted.tops] == [1] * 8
     assert fitted.parts.agg(F.min(F.length("feature"))).first()[0] > 2 * 4000
+
+
+def test_rows_travel_to_groups_of_trees(spark, rows):
+    trees = 8 * spark.sparkContext.defaultParallelism
+    fitted = fit_forest(rows.limit(1000), ["a", "b"], "y", 3, trees=trees)
+    groups = fitted._groups()
+    assert len(groups) <= trees / 2
+    assert sorted(t for g in groups for t in g) == list(range(trees))
