@@ -2,11 +2,13 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tabcycle.operators.forest import Forest, fit_forest
+from tabcycle.operators import forest
+from tabcycle.operators.forest import Forest, Growth, fit_forest
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,12 @@ def test_rows_travel_to_groups_of_trees(spark, rows):
     groups = fitted._groups()
     assert len(groups) <= trees / 2
     assert sorted(t for g in groups for t in g) == list(range(trees))
+
+
+def test_nodes_grown_in_batches_part_all_rows(monkeypatch):
+    monkeypatch.setattr(forest, "_CACHED_ROWS", 200)
+    rng = np.random.default_rng(3)
+    codes, label = np.stack(np.divmod(np.arange(10_000), 100), 1).astype(np.uint8), rng.integers(0, 3, 10_000).astype(np.int16)
+    tree = Growth(3, 2, 2, 100, 2, 1.0, 1, None).grow(codes, label, np.ones(10_000), np.ones(10_000, np.uint8), 0, rng)
+    assert (tree.value[tree.leaf_of(codes, 2)].argmax(axis=1) == label).mean() > 0.98
+    assert (np.bincount(tree.left[tree.feature >= 0]) <= 1).all()
