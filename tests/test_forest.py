@@ -75,3 +75,10 @@ def test_nodes_grown_in_batches_part_all_rows(monkeypatch):
     tree = Growth(3, 2, 2, 100, 2, 1.0, 1, None).grow(codes, label, np.ones(10_000), np.ones(10_000, np.uint8), 0, rng)
     assert (tree.value[tree.leaf_of(codes, 2)].argmax(axis=1) == label).mean() > 0.98
     assert (np.bincount(tree.left[tree.feature >= 0]) <= 1).all()
+
+
+def test_a_few_far_prices_need_no_passes_over_all_rows(spark):
+    """A split that parts only the far prices leaves nearly all rows together, level after level."""
+    prices = spark.range(600_000).select((F.col("id") % 50).alias("a"), F.when(F.col("id") % 50_000 == 0, 1e9).otherwise(F.col("id") % 50).alias("price"))
+    fitted = fit_forest(prices, ["a"], "price", trees=2, depth=3, min_leaf=5, share=0.5)
+    assert [len(t.feature) for t in fitted.tops] == [1, 1]
