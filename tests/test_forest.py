@@ -70,10 +70,10 @@ def test_rows_travel_to_groups_of_trees(spark, rows):
 
 def test_nodes_grown_in_batches_part_all_rows(monkeypatch):
     monkeypatch.setattr(forest, "_CACHED_ROWS", 200)
-    rng = np.random.default_rng(3)
-    codes, label = np.stack(np.divmod(np.arange(10_000), 100), 1).astype(np.uint8), rng.integers(0, 3, 10_000).astype(np.int16)
+    rng, codes = np.random.default_rng(3), np.stack(np.divmod(np.arange(10_000), 100), 1).astype(np.uint8)
+    label = ((codes[:, 0] // 7 + codes[:, 1] // 9) % 3).astype(np.int16)
     tree = Growth(3, 2, 2, 100, 2, 1.0, 1, None).grow(codes, label, np.ones(10_000), np.ones(10_000, np.uint8), 0, rng)
-    assert (tree.value[tree.leaf_of(codes, 2)].argmax(axis=1) == label).mean() > 0.98
+    assert (tree.value[tree.leaf_of(codes, 2)].argmax(axis=1) == label).all()
     assert (np.bincount(tree.left[tree.feature >= 0]) <= 1).all()
 
 
