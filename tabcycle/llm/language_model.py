@@ -37,6 +37,8 @@ SINGLES, GROUPS, ENDINGS = 128, 64, 64
 #: Words looked back at, numbers in a word's vector, noise classes per token.
 CONTEXT, SIZE, NOISE = 3, 24, 12
 EPOCHS, RATE = 2, 0.15
+#: Noise classes drawn for all tokens of a training step, and tokens whose class scores stay in a core's cache.
+SHARED, CACHED = 128, 512
 #: Characters that a task learns from at least, and words whose numbers are added up together.
 TASK_CHARS, CHUNK = 4_000_000, 512
 #: The token that ends each text; no word is empty.
@@ -63,6 +65,24 @@ def _counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-x))
+
+
+def _summed(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each key's rows."""
+    bits = len(keys).bit_length()
+    both = np.sort(keys << bits | np.arange(len(keys)))  # numbers sort much faster than their places
+    keys, rows = both >> bits, rows.take(both & ((1 << bits) - 1), axis=0)
+    heads = np.flatnonzero(np.diff(keys, prepend=-1))
+    size = np.diff(heads, append=len(keys))
+    sums, many = rows.take(heads, axis=0), size > 1
+    if many.any():  # most keys have one row, which needs no adding up
+        sums[many] = np.add.reduceat(rows[np.repeat(many, size)], size[many].cumsum() - size[many])
+    return keys[heads], sums
+
+
 class _Numbers(dict):
     """Numbers of frequent words; any other word gets that of its ending."""
 
@@ -150,31 +170,37 @@ class LogBilinear:
         """One epoch of noise-contrastive estimation with Adagrad steps."""
 
         def step(name: str, gradient: np.ndarray, rows=slice(None)) -> None:
-            self.sums[name][rows] += gradient**2
-            getattr(self, name)[rows] += RATE * gradient / np.sqrt(self.sums[name][rows])
+            sums = self.sums[name][rows] + gradient * gradient
+            self.sums[name][rows] = sums
+            getattr(self, name)[rows] += RATE * gradient / np.sqrt(sums)
 
         cumulative, offset = np.cumsum(self.noise), np.log(NOISE * self.noise).astype(np.float32)
         order = self.random.permutation(len(tokens))
         for i in range(0, len(order), 2048):
             own = order[i : i + 2048]
-            context = self.words[before[own]]
-            guess = (context * self.places).sum(axis=1)
-            false = np.searchsorted(cumulative, self.random.random((len(own), NOISE))).clip(max=self.total - 1)
-            which = np.column_stack([self.classes[tokens[own]], false])
-            score = np.take_along_axis(guess @ self.targets.T + (self.bias - offset), which, 1)
-            error = -1 / (1 + np.exp(-score))
-            error[:, 0] += 1
-            hot = np.zeros(len(own) * self.total, np.float32)
-            np.add.at(hot, (which + np.arange(len(own))[:, None] * self.total).ravel(), error.ravel())
-            hot = hot.reshape(len(own), self.total)
-            back = hot @ self.targets
-            step("targets", hot.T @ guess / 32)
-            step("bias", hot.sum(axis=0) / 32)
-            step("places", (context * back[:, None, :]).sum(axis=0) / 512)
-            at = before[own].ravel()
-            sorted_ = np.argsort(at, kind="stable")
-            heads = np.flatnonzero(np.diff(at[sorted_], prepend=-1))
-            step("words", np.add.reduceat((back[:, None, :] * self.places).reshape(-1, SIZE)[sorted_], heads), at[sorted_][heads])
+            at, real = before[own], self.classes[tokens[own]]
+            context = self.words.take(at, axis=0)
+            guess = np.einsum("ijk,jk->ik", context, self.places)
+            # all tokens of a step share its noise: evenly spaced draws, so that frequent classes come as often as they should
+            drawn = np.searchsorted(cumulative, (np.arange(SHARED) + self.random.random()) / SHARED).clip(max=self.total - 1)
+            false, times = np.unique(drawn, return_counts=True)
+            score = guess @ self.targets[false].T
+            score += self.bias[false] - offset[false]
+            taken = _sigmoid(score) * (times * (-NOISE / SHARED)).astype(np.float32)
+            target = self.targets.take(real, axis=0)
+            missed = _sigmoid(offset[real] - self.bias[real] - np.einsum("ij,ij->i", guess, target))
+            back = taken @ self.targets[false] + missed[:, None] * target
+            pulled, bias = np.zeros_like(self.targets), np.bincount(real, missed, self.total).astype(np.float32)
+            classes, sums = _summed(real, guess * missed[:, None])
+            pulled[classes] = sums
+            pulled[false] += taken.T @ guess
+            bias[false] += taken.sum(axis=0)
+            moved = (back[:, None, :] * self.places).reshape(-1, SIZE)
+            step("targets", pulled / 32)
+            step("bias", bias / 32)
+            step("places", np.einsum("ijk,ik->jk", context, back) / 512)
+            met, sums = _summed(at.ravel(), moved)
+            step("words", sums, met)
 
     def small(self) -> list[np.ndarray]:
         """All parameters but the words' vectors, and their sums of squares."""
@@ -190,16 +216,15 @@ class LogBilinear:
     def log10(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Normalised log-probability of each token; for other than frequent words, that of their ending."""
         out = np.empty(len(tokens))
-        for i in range(0, len(tokens), 16_384):
-            own = slice(i, i + 16_384)
-            guess = np.zeros((len(tokens[own]), SIZE), np.float32)
-            for j in range(CONTEXT):
-                guess += self.words[before[own, j]] * self.places[j]
-            scores = guess @ self.targets.T + self.bias
-            real = scores[np.arange(len(scores)), self.classes[tokens[own]]].astype(np.float64)
-            top = scores.max(axis=1, keepdims=True)
-            np.exp(scores - top, out=scores)
-            out[own] = (real - top[:, 0] - np.log(scores.sum(axis=1, dtype=np.float64))) / np.log(10) + self.within[tokens[own]]
+        for i in range(0, len(tokens), CACHED):
+            own = slice(i, i + CACHED)
+            guess = np.einsum("ijk,jk->ik", self.words.take(before[own], axis=0), self.places)
+            scores = self.targets @ guess.T  # a row for each class, so that sums over them are fast
+            scores += self.bias[:, None]
+            scores -= scores.max(axis=0)
+            real = scores[self.classes[tokens[own]], np.arange(len(guess))].astype(np.float64)
+            np.exp(scores, out=scores)
+            out[own] = (real - np.log(scores.sum(axis=0))) / np.log(10) + self.within[tokens[own]]
         return out
 
 

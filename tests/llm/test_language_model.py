@@ -58,5 +58,22 @@ def test_learns_from_every_document(documents):
     assert all(learned[i] for i, word in enumerate(model.frequent) if word != language_model.END)
 
 
+def test_rows_summed_by_key():
+    keys, rows = np.array([7, 2, 7, 9, 2, 7]), np.arange(12.0).reshape(6, 2)
+    found, sums = language_model._summed(keys, rows)
+    assert found.tolist() == [2, 7, 9]
+    assert sums.tolist() == [[10, 12], [14, 17], [6, 7]]
+
+
+def test_follows_the_words_before():
+    """Words that alternate are told apart by their context, far better than by their counts alone."""
+    words = [f"w{i}".encode() for i in range(20)]
+    model = LogBilinear(words, np.full(20, 1000.0), np.ones(language_model.ENDINGS))
+    tokens, before = model.contexts([np.arange(20_000) % 20])
+    model.train(tokens, before)
+    model.prepare()
+    assert model.log10(tokens, before)[10:].mean() > 0.5 * np.log10(1 / 20)
+
+
 def test_no_documents(spark, documents, stored):
     assert text_scores(spark, stored(documents=documents([]))).count() == 0
