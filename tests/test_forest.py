@@ -82,3 +82,11 @@ def test_a_few_far_prices_need_no_passes_over_all_rows(spark):
     prices = spark.range(600_000).select((F.col("id") % 50).alias("a"), F.when(F.col("id") % 50_000 == 0, 1e9).otherwise(F.col("id") % 50).alias("price"))
     fitted = fit_forest(prices, ["a"], "price", trees=2, depth=3, min_leaf=5, share=0.5)
     assert [len(t.feature) for t in fitted.tops] == [1, 1]
+
+
+def test_trees_are_dealt_evenly_to_tasks(spark, rows):
+    """No task grows several times as many trees as another."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    fitted = fit_forest(rows.limit(1000), ["a", "b"], "y", 3, trees=2 * tasks)
+    sizes = fitted.parts.groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in sizes] == [2] * tasks
